@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from periodica.operators import analytics as A
 from periodica.operators import regional as G
-from periodica.plans.clean_job import CleanStages, clean_stages
+from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
 from periodica.sources.tables import SourceTables
 
 CH = A.DEFAULT
@@ -199,3 +199,205 @@ def charts_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "yr", F.col(f"{inc}_avg").alias(inc), F.col(f"{chal}_avg").alias(chal),
         F.lit(None).cast("boolean").alias("is_crossover"))
     return series.unionByName(trend)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each analysis returns, over the clean chain's W and L.
+
+ANNUAL_SQL = """
+, annual AS (
+    SELECT entity_code, CAST(year(period) AS INTEGER) AS yr, count(*) AS months_in_year,
+           sum(cheque_volume) AS cheque_volume, sum(cheque_value) AS cheque_value,
+           sum(mobile_volume) AS mobile_volume, sum(mobile_value) AS mobile_value,
+           sum(card_volume) AS card_volume, sum(card_value) AS card_value
+    FROM wide GROUP BY entity_code, year(period)
+)
+"""
+
+FLAGS_SQL = """
+, flags AS (
+    SELECT entity_code, period, cheque_value, mobile_value,
+           mobile_value > cheque_value AS mobile_ahead
+    FROM wide WHERE cheque_value IS NOT NULL AND mobile_value IS NOT NULL
+)
+"""
+
+COMMON_SQL = """
+, common AS (
+    SELECT entity_code, period, cheque_volume, mobile_volume
+    FROM wide WHERE cheque_volume IS NOT NULL AND mobile_volume IS NOT NULL
+)
+"""
+
+POINTS_SQL = FLAGS_SQL + """
+, points AS (
+    SELECT entity_code, period AS crossover_month, cheque_value, mobile_value
+    FROM flags WHERE mobile_ahead
+    QUALIFY row_number() OVER (PARTITION BY entity_code ORDER BY period) = 1
+)
+"""
+
+TICKETS_SQL = """
+, tickets AS (
+    SELECT entity_code, CAST(year(period) AS INTEGER) AS yr, count(*) AS n_rows,
+           1000000 * sum(cheque_value) / nullif(sum(cheque_volume), 0) AS cheque_avg,
+           1000000 * sum(mobile_value) / nullif(sum(mobile_volume), 0) AS mobile_avg
+    FROM wide GROUP BY entity_code, year(period)
+)
+"""
+
+REGIONAL_SQL = """
+, regional AS (
+    SELECT lower(trim(r.region)) AS region, l.metric, l.period, sum(l.value) AS total,
+           count(DISTINCT l.entity_code) AS n_entities
+    FROM long l LEFT JOIN reporters r USING (entity_code)
+    WHERE l.entity_code <> 'natl'
+    GROUP BY lower(trim(r.region)), l.metric, l.period
+)
+"""
+
+
+def _growth(col: str, prev: str) -> str:
+    return (f"round(100 * ({col} / nullif({prev}, 0) - 1), 2) + 0.0")
+
+
+ANNUAL_ROLLUP_SQL = after_clean_chain(ANNUAL_SQL + "SELECT * FROM annual")
+
+YEARLY_GROWTH_SQL = after_clean_chain(ANNUAL_SQL + f"""
+SELECT entity_code, yr, months_in_year,
+       cheque_volume AS cheque_vol,
+       {_growth('cheque_volume', 'lag(cheque_volume) OVER w')} AS cheque_yoy_pct,
+       mobile_volume AS mobile_vol,
+       {_growth('mobile_volume', 'lag(mobile_volume) OVER w')} AS mobile_yoy_pct
+FROM annual WINDOW w AS (PARTITION BY entity_code ORDER BY yr)
+""")
+
+AVERAGE_TICKET_SQL = after_clean_chain(TICKETS_SQL + """
+SELECT entity_code, yr, round(cheque_avg, 0) + 0.0 AS cheque_avg_baht,
+       round(mobile_avg, 0) + 0.0 AS mobile_avg_baht
+FROM tickets
+""")
+
+COMPLETE_YEARS_SQL = after_clean_chain(ANNUAL_SQL + """
+SELECT * FROM annual WHERE months_in_year = 12
+""")
+
+COMPLETE_YEAR_GROWTH_SQL = after_clean_chain(ANNUAL_SQL + f"""
+SELECT entity_code, yr, cheque_volume AS cheque_vol,
+       {_growth('cheque_volume', 'lag(cheque_volume) OVER w')} AS cheque_yoy_pct,
+       mobile_volume AS mobile_vol,
+       {_growth('mobile_volume', 'lag(mobile_volume) OVER w')} AS mobile_yoy_pct
+FROM annual WHERE months_in_year = 12
+WINDOW w AS (PARTITION BY entity_code ORDER BY yr)
+""")
+
+COMMON_MONTHS_SQL = after_clean_chain(COMMON_SQL + "SELECT * FROM common")
+
+BASE_MONTH_SQL = after_clean_chain(COMMON_SQL + """
+SELECT entity_code, period AS base_period, cheque_volume AS base_cheque,
+       mobile_volume AS base_mobile
+FROM common QUALIFY row_number() OVER (PARTITION BY entity_code ORDER BY period) = 1
+""")
+
+REBASED_INDEX_SQL = after_clean_chain(COMMON_SQL + """
+, base AS (
+    SELECT entity_code, cheque_volume AS base_cheque, mobile_volume AS base_mobile
+    FROM common QUALIFY row_number() OVER (PARTITION BY entity_code ORDER BY period) = 1
+)
+SELECT c.entity_code, c.period,
+       round(100 * c.cheque_volume / nullif(b.base_cheque, 0), 1) + 0.0 AS cheque_idx,
+       round(100 * c.mobile_volume / nullif(b.base_mobile, 0), 1) + 0.0 AS mobile_idx
+FROM common c JOIN base b USING (entity_code)
+""")
+
+LEAD_FLAGS_SQL = after_clean_chain(FLAGS_SQL + "SELECT * FROM flags")
+
+FIRST_LEADS_SQL = after_clean_chain(FLAGS_SQL + """
+SELECT entity_code, period AS crossover_month, cheque_value, mobile_value
+FROM flags WHERE mobile_ahead
+QUALIFY row_number() OVER (PARTITION BY entity_code ORDER BY period) <= 3
+""")
+
+CROSSOVER_POINT_SQL = after_clean_chain(POINTS_SQL + "SELECT * FROM points")
+
+CROSSOVER_SERIES_SQL = after_clean_chain(POINTS_SQL + """
+SELECT w.entity_code, w.period, w.cheque_value, w.mobile_value,
+       coalesce(w.period = p.crossover_month, false) AS is_crossover
+FROM wide w LEFT JOIN points p USING (entity_code)
+""")
+
+TICKET_TREND_SQL = after_clean_chain(TICKETS_SQL + """
+SELECT entity_code, yr, cheque_avg, mobile_avg FROM tickets WHERE n_rows = 12
+""")
+
+TICKET_RATIO_SQL = after_clean_chain(TICKETS_SQL + """
+SELECT entity_code, yr, cheque_avg / nullif(mobile_avg, 0) AS ratio
+FROM tickets WHERE n_rows = 12
+""")
+
+PERMANENT_LEAD_SQL = after_clean_chain(FLAGS_SQL + """
+, marked AS (
+    SELECT *, max(CASE WHEN NOT mobile_ahead THEN period END)
+                  OVER (PARTITION BY entity_code) AS last_behind
+    FROM flags
+)
+SELECT entity_code, min(period) AS since_month, count(*) AS months_ahead
+FROM marked WHERE last_behind IS NULL OR period > last_behind
+GROUP BY entity_code
+""")
+
+MOBILE_SHARE_SQL = after_clean_chain("""
+SELECT entity_code, period, mobile_value / nullif(cheque_value + mobile_value, 0) AS mobile_share
+FROM wide WHERE cheque_value IS NOT NULL AND mobile_value IS NOT NULL
+""")
+
+EARLIEST_CROSSOVERS_SQL = after_clean_chain(POINTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY crossover_month, entity_code) AS INTEGER) AS rank,
+       entity_code, crossover_month
+FROM points WHERE entity_code <> 'natl'
+ORDER BY crossover_month, entity_code LIMIT 10
+""")
+
+CHEQUE_DECLINE_FIT_SQL = after_clean_chain("""
+, pts AS (
+    SELECT entity_code,
+           CAST((year(period) - 2014) * 12 + month(period) - 1 AS DOUBLE) AS t, ln(value) AS y
+    FROM long WHERE metric = 'cheque_volume' AND value > 0
+)
+SELECT entity_code, count(*) AS n_months,
+       100 * (exp(12 * regr_slope(y, t)) - 1) AS annual_change_pct
+FROM pts GROUP BY entity_code HAVING count(*) >= 12
+""")
+
+REGIONAL_TOTALS_SQL = after_clean_chain(REGIONAL_SQL + "SELECT * FROM regional")
+
+REGIONAL_GROWTH_SQL = after_clean_chain(REGIONAL_SQL + f"""
+, yearly AS (
+    SELECT region, CAST(year(period) AS INTEGER) AS yr,
+           sum(CASE WHEN metric = 'cheque_volume' THEN total END) AS cheque_vol,
+           sum(CASE WHEN metric = 'mobile_volume' THEN total END) AS mobile_vol
+    FROM regional GROUP BY region, year(period)
+)
+SELECT region, yr, cheque_vol,
+       {_growth('cheque_vol', 'lag(cheque_vol) OVER w')} AS cheque_yoy_pct,
+       mobile_vol,
+       {_growth('mobile_vol', 'lag(mobile_vol) OVER w')} AS mobile_yoy_pct
+FROM yearly WINDOW w AS (PARTITION BY region ORDER BY yr)
+""")
+
+REGIONAL_CROSSOVERS_SQL = after_clean_chain(FLAGS_SQL + """
+SELECT lower(trim(r.region)) AS region, f.period, count(*) AS n_both,
+       count(*) FILTER (WHERE f.mobile_ahead) AS n_ahead,
+       count(*) FILTER (WHERE f.mobile_ahead) / count(*) AS share_ahead
+FROM flags f LEFT JOIN reporters r USING (entity_code)
+WHERE f.entity_code <> 'natl'
+GROUP BY lower(trim(r.region)), f.period
+""")
+
+CHANNEL_MIX_SQL = after_clean_chain("""
+SELECT r.kind, c.channel, CAST(year(l.period) AS INTEGER) AS yr, sum(l.value) AS total_value,
+       count(DISTINCT l.entity_code) AS n_entities
+FROM long l JOIN metric_catalog c ON l.metric = c.metric AND c.measure = 'value'
+LEFT JOIN reporters r USING (entity_code)
+GROUP BY r.kind, c.channel, year(l.period)
+""")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,3 +250,118 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored W read back in entity and month order."""
     publish(_stages(spark, data_dir), spark)
     return read_table(spark, table_name(spark, WIDE_TABLE), keys=["entity_code"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the archive tables (registered as views by name), stating what the
+# clean job's queries return; the tests compare the Spark plans with it.
+
+ARCHIVE_TO_LONG_SQL = (Path(__file__).with_name("archive_to_long.sql")).read_text()
+
+
+def after_clean_chain(tail: str) -> str:
+    """Reference SQL: the archive-to-L-and-W chain followed by ``tail``."""
+    return ARCHIVE_TO_LONG_SQL + tail
+
+
+ARCHIVE_SQL = after_clean_chain("""
+SELECT snapshot_id, source, request_name, dataset, path, params, fetched_at, landed_at, body
+FROM archive
+""")
+
+SCANNED_REPLIES_SQL = after_clean_chain("""
+SELECT source, snapshot_id, series_code, entity_code, metric, fetched_at, body FROM scan
+""")
+
+RECORD_COUNTS_SQL = after_clean_chain("""
+SELECT source, snapshot_id, n_records FROM located
+""")
+
+RECORD_KEYS_SQL = after_clean_chain("""
+SELECT source, pos,
+       CASE WHEN json_type(rec) = 'OBJECT' THEN json_keys(rec) ELSE []::VARCHAR[] END AS keys
+FROM records
+""")
+
+SERIES_KEYS_SQL = after_clean_chain("""
+SELECT series_code, period_key, value_key FROM series_keys
+""")
+
+PROJECTED_FIELDS_SQL = after_clean_chain("""
+SELECT entity_code, metric, source, pos, period_raw, value_raw FROM projected
+""")
+
+PARSED_PERIODS_SQL = after_clean_chain("""
+SELECT source, pos, period_raw, period FROM parsed
+""")
+
+PARSED_NUMBERS_SQL = after_clean_chain("""
+SELECT source, pos, value_raw, value FROM parsed
+""")
+
+REJECTED_RECORDS_SQL = after_clean_chain("""
+SELECT entity_code, metric, source, pos, period_raw, value_raw,
+       CASE WHEN period IS NULL AND value IS NULL THEN 'both'
+            WHEN period IS NULL THEN 'period' ELSE 'value' END AS reason
+FROM parsed WHERE period IS NULL OR value IS NULL
+""")
+
+FIRST_VALID_SQL = after_clean_chain("""
+SELECT entity_code, metric, period, value, source, pos FROM kept
+""")
+
+LATEST_VALID_SQL = after_clean_chain("""
+SELECT entity_code, metric, period, value FROM valid
+QUALIFY row_number() OVER (PARTITION BY entity_code, metric, period
+                           ORDER BY source DESC, pos DESC) = 1
+""")
+
+LONG_TABLE_SQL = after_clean_chain("""
+SELECT entity_code, metric, period, value FROM long
+""")
+
+WIDE_TABLE_SQL = after_clean_chain("""
+SELECT * FROM wide
+""")
+
+WIDE_IN_ORDER_SQL = after_clean_chain("""
+SELECT * FROM wide ORDER BY entity_code, period
+""")
+
+COVERAGE_SQL = after_clean_chain("""
+SELECT entity_code, min(period) AS first_month, max(period) AS last_month,
+       count(*) AS n_months
+FROM wide GROUP BY entity_code
+""")
+
+TABLE_COUNTS_SQL = after_clean_chain("""
+SELECT 'observations_long' AS table_name, count(*) AS n_rows FROM long
+UNION ALL
+SELECT 'payments', count(*) FROM wide
+""")
+
+SERIES_AUDIT_SQL = after_clean_chain("""
+, files AS (
+    SELECT series_code, count(DISTINCT source) AS files,
+           count(DISTINCT CASE WHEN n_records IS NULL THEN source END) AS empty_files
+    FROM located GROUP BY series_code
+), counts AS (
+    SELECT series_code, count(*) AS records,
+           count(*) FILTER (WHERE period IS NULL OR value IS NULL) AS rejected
+    FROM parsed GROUP BY series_code
+), kept_rows AS (
+    SELECT series_code, count(*) AS kept FROM kept GROUP BY series_code
+)
+SELECT r.series_code,
+       coalesce(f.files, 0) AS files, coalesce(f.empty_files, 0) AS empty_files,
+       coalesce(c.records, 0) AS records, coalesce(c.rejected, 0) AS rejected,
+       coalesce(c.records, 0) - coalesce(c.rejected, 0) - coalesce(k.kept, 0) AS duplicates,
+       coalesce(k.kept, 0) AS kept, s.period_key, s.value_key,
+       coalesce(f.files, 0) > 0 AND coalesce(f.empty_files, 0) = 0
+           AND s.period_key IS NOT NULL AND s.value_key IS NOT NULL AS ok
+FROM series_registry r
+LEFT JOIN files f USING (series_code)
+LEFT JOIN counts c USING (series_code)
+LEFT JOIN kept_rows k USING (series_code)
+LEFT JOIN series_keys s USING (series_code)
+""")

@@ -101,3 +101,56 @@ def page_series(tables: SourceTables, transport: Transport, run_day: dt.date | s
         if open_series.isEmpty():
             break
     return results if results is not None else spark.createDataFrame([], rows.schema)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the plan of the archive's latest run day, and what is still pending.
+
+LAST_DAY_PLAN_SQL = """
+WITH day AS (SELECT max(fetched_at) AS run_day FROM raw_snapshots),
+reg AS (
+    SELECT prefix, series_code,
+           CAST(date_trunc('month', try_cast(requested_from AS DATE)) AS DATE) AS first_month,
+           coalesce(try_cast(requested_to AS DATE), run_day) AS stop,
+           coalesce(window_months, 120) AS size
+    FROM series_registry, day
+),
+counted AS (
+    SELECT *, (year(stop) * 12 + month(stop)) - (year(first_month) * 12 + month(first_month)) + 1
+              AS months
+    FROM reg
+),
+windows AS (
+    SELECT *, CAST(ceil(months / size) AS BIGINT) AS n_windows,
+           unnest(range(CAST(ceil(months / size) AS BIGINT))) AS i
+    FROM counted WHERE months > 0
+),
+plan AS (
+    SELECT 'series_catalog' AS request_name, '/categorylist/category_list/' AS path,
+           NULL::VARCHAR AS series_code, NULL::VARCHAR AS keyword, NULL::VARCHAR AS start_period,
+           NULL::VARCHAR AS end_period, NULL::VARCHAR AS sort_by
+    UNION ALL
+    SELECT request_name, '/search-series/', NULL, keyword, NULL, NULL, NULL FROM search_terms
+    UNION ALL
+    SELECT CASE WHEN n_windows >= 2
+                THEN prefix || '_p' || lpad(CAST(i + 1 AS VARCHAR),
+                                            CAST(length(CAST(n_windows AS VARCHAR)) AS INTEGER), '0')
+                ELSE prefix END,
+           '/observations/', series_code, NULL,
+           strftime(first_month + to_months(CAST(i * size AS INTEGER)), '%Y-%m-%d'),
+           strftime(least(last_day(first_month + to_months(CAST(i * size + size - 1 AS INTEGER))),
+                          stop), '%Y-%m-%d'),
+           'asc'
+    FROM windows
+)
+"""
+
+REQUEST_PLAN_SQL = LAST_DAY_PLAN_SQL + "SELECT * FROM plan"
+
+PENDING_REQUESTS_SQL = LAST_DAY_PLAN_SQL + """
+SELECT p.* FROM plan p
+WHERE p.request_name NOT IN (
+    SELECT r.request_name FROM raw_snapshots r, day
+    WHERE r.fetched_at = day.run_day AND r.status = 200 AND r.error IS NULL
+      AND r.body IS NOT NULL)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from periodica.operators import catalogue as C
 from periodica.operators import monitoring as M
-from periodica.plans.clean_job import CleanStages, clean_stages
+from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
 from periodica.sources.scan import orphan_snapshots as _orphans
 from periodica.sources.tables import SourceTables
 
@@ -89,3 +89,154 @@ def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue categories per fetch day, marked added, kept or dropped."""
     return C.catalogue_categories(_stages(spark, data_dir).archive)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each monitoring query returns.
+
+OUTCOME_SQL = """CASE WHEN status = 200 AND error IS NULL THEN 'ok'
+            WHEN status = 200 THEN 'non_json'
+            WHEN status IS NULL THEN 'no_reply'
+            ELSE 'http_' || CAST(status AS VARCHAR) END"""
+
+FETCH_OUTCOMES_SQL = f"""
+SELECT fetched_at, dataset, {OUTCOME_SQL} AS outcome, count(DISTINCT snapshot_id) AS n
+FROM raw_snapshots GROUP BY ALL
+"""
+
+RETRY_COUNTS_SQL = """
+SELECT dataset, attempts, coalesce(status = 200 AND error IS NULL, false) AS succeeded,
+       count(DISTINCT snapshot_id) AS n
+FROM raw_snapshots GROUP BY ALL
+"""
+
+REPEATED_FILES_SQL = after_clean_chain("""
+, repeated AS (
+    SELECT source, count(*) AS n_rows, count(DISTINCT snapshot_id) AS n_ids
+    FROM raw_snapshots GROUP BY source HAVING count(*) > 1
+)
+SELECT r.source, r.n_rows, r.n_ids, a.snapshot_id AS kept_id
+FROM repeated r LEFT JOIN archive a USING (source)
+""")
+
+ORPHAN_REPLIES_SQL = after_clean_chain("""
+SELECT o.source, o.request_name, o.fetched_at
+FROM obs o
+LEFT JOIN series_registry x ON o.request_name = x.prefix
+LEFT JOIN series_registry s ON o.stem = s.prefix AND o.stem <> o.request_name
+WHERE x.series_code IS NULL AND s.series_code IS NULL
+""")
+
+CAPPED_REPLIES_SQL = after_clean_chain("""
+, spans AS (
+    SELECT source, series_code, n_records,
+           CAST((year(try_cast(params['end_period'] AS DATE)) * 12
+                 + month(try_cast(params['end_period'] AS DATE)))
+                - (year(try_cast(params['start_period'] AS DATE)) * 12
+                   + month(try_cast(params['start_period'] AS DATE))) + 1 AS INTEGER)
+               AS requested_months
+    FROM located
+)
+SELECT * FROM spans WHERE n_records = 120 AND requested_months > 120
+""")
+
+DRIFTED_REPLIES_SQL = after_clean_chain("""
+SELECT l.source, l.series_code, k.period_key, k.value_key, l.n_records
+FROM located l JOIN series_keys k USING (series_code)
+WHERE k.period_key IS NOT NULL AND k.value_key IS NOT NULL
+  AND EXISTS (
+      SELECT 1 FROM records r
+      WHERE r.source = l.source
+        AND NOT (json_type(r.rec) = 'OBJECT'
+                 AND list_contains(json_keys(r.rec), k.period_key)
+                 AND list_contains(json_keys(r.rec), k.value_key)))
+""")
+
+UNIT_DISAGREEMENTS_SQL = after_clean_chain("""
+, unit_walk(source, trail, node, holds) AS (
+    SELECT source, []::INTEGER[], CAST(body AS JSON),
+           json_type(CAST(body AS JSON)) = 'OBJECT'
+           AND list_contains(json_keys(CAST(body AS JSON)), 'unit_eng')
+           AND list_contains(json_keys(CAST(body AS JSON)), 'observations')
+    FROM scan WHERE json_valid(body)
+    UNION ALL
+    SELECT u.source, list_append(u.trail, c.i), c.child,
+           json_type(c.child) = 'OBJECT'
+           AND list_contains(json_keys(c.child), 'unit_eng')
+           AND list_contains(json_keys(c.child), 'observations')
+    FROM unit_walk u,
+    LATERAL (
+        SELECT k.i, json_extract(u.node, '$."' || replace(k.key, '"', '\\"') || '"') AS child
+        FROM (SELECT unnest(json_keys(u.node)) AS key,
+                     unnest(range(len(json_keys(u.node))::BIGINT)) AS i) k
+        WHERE json_type(u.node) = 'OBJECT'
+        UNION ALL
+        SELECT e.i, json_extract(u.node, '$[' || e.i || ']')
+        FROM (SELECT unnest(range(json_array_length(u.node)::BIGINT)) AS i) e
+        WHERE json_type(u.node) = 'ARRAY'
+    ) c
+    WHERE NOT u.holds
+), reply_units AS (
+    SELECT source, json_extract_string(arg_min(node, trail), '$.unit_eng') AS reply_unit
+    FROM unit_walk WHERE holds GROUP BY source
+)
+SELECT s.series_code, u.reply_unit, s.metric, c.unit AS catalogue_unit,
+       count(DISTINCT s.source) AS n_sources
+FROM scan s JOIN reply_units u USING (source)
+LEFT JOIN metric_catalog c ON s.metric = c.metric
+WHERE u.reply_unit IS NOT NULL
+  AND coalesce(lower(regexp_replace(u.reply_unit, '^\\s+|\\s+$', '', 'g'))
+               <> lower(regexp_replace(c.unit, '^\\s+|\\s+$', '', 'g')), true)
+GROUP BY s.series_code, u.reply_unit, s.metric, c.unit
+""")
+
+REVISED_VALUES_SQL = after_clean_chain("""
+SELECT entity_code, metric, period,
+       arg_min(value, (source, pos)) AS first_value, arg_max(value, (source, pos)) AS last_value,
+       count(DISTINCT value) AS n_values, count(DISTINCT source) AS n_sources
+FROM valid GROUP BY entity_code, metric, period HAVING count(DISTINCT value) >= 2
+""")
+
+SERIES_FRESHNESS_SQL = after_clean_chain("""
+SELECT l.series_code, max(l.fetched_at) AS last_fetched, count(DISTINCT l.source) AS n_sources,
+       any_value(k.last_period) AS last_period
+FROM located l
+LEFT JOIN (SELECT series_code, max(period) AS last_period FROM kept GROUP BY series_code) k
+  USING (series_code)
+GROUP BY l.series_code
+""")
+
+SERIES_WITHOUT_ROWS_SQL = after_clean_chain("""
+SELECT r.series_code, r.entity_code, r.metric,
+       coalesce((SELECT count(DISTINCT l.source) FROM located l
+                 WHERE l.series_code = r.series_code), 0) AS n_sources
+FROM series_registry r
+WHERE r.series_code NOT IN (SELECT series_code FROM kept)
+""")
+
+MISSING_MONTHS_SQL = after_clean_chain("""
+, steps AS (
+    SELECT entity_code, metric, period,
+           lead(period) OVER (PARTITION BY entity_code, metric ORDER BY period) AS next_period
+    FROM long
+)
+SELECT entity_code, metric,
+       CAST(unnest(generate_series(period + INTERVAL 1 MONTH, next_period - INTERVAL 1 MONTH,
+                                   INTERVAL 1 MONTH)) AS DATE) AS missing_month
+FROM steps WHERE next_period > period + INTERVAL 1 MONTH
+""")
+
+HOURLY_LANDINGS_SQL = f"""
+SELECT date_trunc('hour', landed_at) AS window_start, {OUTCOME_SQL} AS outcome,
+       count(DISTINCT snapshot_id) AS n
+FROM raw_snapshots GROUP BY ALL
+"""
+
+LANDING_LAG_SQL = """
+WITH once AS (SELECT DISTINCT snapshot_id, fetched_at, CAST(landed_at AS DATE) AS landed_day
+              FROM raw_snapshots)
+SELECT fetched_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE landed_day > fetched_at) AS n_late,
+       CAST(max(datediff('day', fetched_at, landed_day)) AS INTEGER) AS max_lag_days
+FROM once GROUP BY fetched_at
+"""
