@@ -54,11 +54,14 @@ def project_metric(located: DataFrame, keys: DataFrame) -> DataFrame:
     """Each record's values under its series' period and value keys, as raw text."""
     with_keys = located.join(keys, "series_code", "left")
     flat = flatten_records(with_keys)
-    fields = F.map_from_arrays(F.col("record.k"), F.col("record.v"))
+
+    def field(key: str) -> F.Column:
+        # Position of the key among the record's keys (0 when absent; NULL record -> NULL).
+        return F.get(F.col("record.v"), F.array_position(F.col("record.k"), F.col(key)) - 1)
+
     return flat.select(
         "series_code", "entity_code", "metric", "source", "pos",
-        F.try_element_at(fields, F.col("period_key")).alias("period_raw"),
-        F.try_element_at(fields, F.col("value_key")).alias("value_raw"))
+        field("period_key").alias("period_raw"), field("value_key").alias("value_raw"))
 
 
 def parse_records(projected: DataFrame) -> DataFrame:

@@ -31,20 +31,35 @@ from periodica.sources.scan import raw_scan
 from periodica.sources.tables import (LONG_TABLE, WIDE_TABLE, SourceTables, catalogue_metrics,
                                       read_table, write_table)
 
-_LOCATED_CACHE: dict[tuple[str, str], DataFrame] = {}
+_MATERIALISED: dict[tuple, DataFrame] = {}
+
+
+def materialised(tables: SourceTables, stage: str, build) -> DataFrame:
+    """``build()`` checkpointed once per session, archive folder and stage name.
+
+    The record search and the cleaned tables are reused by every later query of the
+    session, as the analysis jobs read the stored tables rather than the archive.
+    """
+    key = (tables.spark.sparkContext.applicationId, tables.folder, stage)
+    found = _MATERIALISED.get(key)
+    if found is None:
+        found = cut_lineage(build())
+        _MATERIALISED[key] = found
+    return found
+
+
+def forget_materialised() -> None:
+    """Drop the session's materialised stages (the next query recomputes them)."""
+    _MATERIALISED.clear()
 
 
 def located_replies(tables: SourceTables) -> DataFrame:
     """Scanned replies with their located records, materialised once per session and folder."""
-    spark = tables.spark
-    key = (spark.sparkContext.applicationId, tables.folder)
-    cached = _LOCATED_CACHE.get(key)
-    if cached is None:
+    def build():
         scanned = raw_scan(raw_landing(tables.raw_snapshots), tables.series_registry,
                            extra=("params",))
-        cached = cut_lineage(locate_replies(scanned))
-        _LOCATED_CACHE[key] = cached
-    return cached
+        return locate_replies(scanned)
+    return materialised(tables, "located", build)
 
 
 @dataclass
@@ -88,7 +103,8 @@ class CleanStages:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return R.dedup(self.valid, keep=self.keep)
+        return materialised(self.tables, f"kept_{self.keep}",
+                            lambda: R.dedup(self.valid, keep=self.keep))
 
     @cached_property
     def long(self) -> DataFrame:
@@ -100,7 +116,8 @@ class CleanStages:
 
     @cached_property
     def wide(self) -> DataFrame:
-        return R.pivot_wide(self.long, self.metrics)
+        return materialised(self.tables, f"wide_{self.keep}",
+                            lambda: R.pivot_wide(self.long, self.metrics))
 
     @cached_property
     def audit(self) -> DataFrame:

@@ -13,6 +13,7 @@ RECOMMENDED_CONF = {
     # Replies are tens of kilobytes each; keep Arrow batches to a bounded size.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -20,6 +20,7 @@ PERIODS = [
 NUMBERS = [
     ("1,234.50", 1234.5), ("1,2,3", 123.0), ("-3.5", -3.5), ("1e3", 1000.0), ("0", 0.0),
     (" 12 ", 12.0), ("\t7\n", 7.0), ("+5", 5.0), (".5", 0.5), ("5.", 5.0),
+    ("\u00a012\u3000", 12.0), ("1,234\r\n", 1234.0),
     ("-", None), ("n.a.", None), ("(5)", None), ("1d", None), ("NaN", None), ("inf", None),
     ("1e999", None), ("", None), (None, None), ("0x1p3", None), ("1 000", None),
 ]

@@ -7,6 +7,8 @@ import pytest
 from periodica.plans import analysis_job as analysis
 from periodica.plans import clean_job as clean
 from periodica.plans import monitor_job as monitor
+from periodica.operators.records import dedup
+from periodica.sources.tables import SourceTables
 from tests.frames import data_dir
 
 KEYED = [analysis.yoy_growth, analysis.avg_ticket, analysis.rebased_index,
@@ -34,7 +36,8 @@ def test_python_runs_only_in_the_record_search(spark):
 
 
 def test_first_valid_reduces_before_the_shuffle(spark):
-    text = plan_text(clean.first_valid(spark, data_dir("sf0.001")))
+    stages = clean.clean_stages(SourceTables(spark, data_dir("sf0.001")))
+    text = plan_text(dedup(stages.valid))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
