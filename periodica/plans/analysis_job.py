@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodica.operators import analytics as A
+from periodica.operators import forecast as FC
 from periodica.operators import regional as G
 from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
 from periodica.sources.tables import SourceTables
@@ -158,6 +159,17 @@ def channel_mix_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tables.reporters)
 
 
+def crossover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reporters whose mobile value never led: the month the trends say it will."""
+    return FC.crossover_forecast(_wide(spark, data_dir), CH)
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the forecast on reporters that did cross."""
+    wide = _wide(spark, data_dir)
+    return FC.crossover_backtest(wide, A.crossover_point(A.lead_flag(wide, CH), CH), 12, CH)
+
+
 def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job's four results as one tagged table.
 
