@@ -30,17 +30,17 @@ def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits: int):
     if v is None:
         return None
-    if isinstance(v, float) or isinstance(v, np.floating):
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (float, np.floating)):
         if math.isnan(v):
             return None
-        return float(f"{float(v):.10g}")
-    if isinstance(v, (np.integer,)):
+        return float(f"{float(v):.{digits}g}")
+    if isinstance(v, np.integer):
         return int(v)
-    if isinstance(v, bool) or isinstance(v, np.bool_):
-        return bool(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -48,20 +48,27 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
+        return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         items = list(v)
         if items and all(isinstance(i, tuple) and len(i) == 2 for i in items):
-            return tuple(sorted((str(k), _norm(x)) for k, x in items))
-        return tuple(_norm(i) for i in items)
+            return tuple(sorted((str(k), _norm(x, digits)) for k, x in items))
+        return tuple(_norm(i, digits) for i in items)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def normalise(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=repr)
+def normalise(rows, digits: int = 17) -> list[tuple]:
+    return sorted((tuple(_norm(v, digits) for v in row) for row in rows), key=repr)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -69,14 +76,27 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def differences(df, sql: str, folder: str, limit: int = 5) -> str | None:
-    """None when ``df`` equals the reference SQL's rows; otherwise a short report."""
+    """None when ``df`` equals the reference SQL's rows; otherwise a short report.
+
+    Rows are compared as multisets. Doubles match within a relative 1e-9, since sums of
+    doubles depend on the order in which partitions are combined.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(sql, folder)
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: {s_cols} vs {d_cols}"
-    a, b = normalise(s_rows), normalise(d_rows)
-    if a == b:
+    if len(s_rows) != len(d_rows):
+        return f"rows {len(s_rows)} vs {len(d_rows)}"
+    # Sort on a coarse rendering so that nearly equal doubles line up, then compare closely.
+    def keyed(rows):
+        pairs = ((tuple(_norm(v, 8) for v in row), tuple(_norm(v, 17) for v in row))
+                 for row in rows)
+        return sorted(pairs, key=lambda p: repr(p[0]))
+
+    order = [keyed(s_rows), keyed(d_rows)]
+    a = [full for _, full in order[0]]
+    b = [full for _, full in order[1]]
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    if not bad:
         return None
-    only_a = [r for r in a if r not in set(b)][:limit]
-    only_b = [r for r in b if r not in set(a)][:limit]
-    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only reference: {only_b}"
+    return f"{len(bad)} rows differ, e.g. spark/reference: {bad[:limit]}"
