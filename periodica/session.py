@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers building their own session may pass these.
@@ -41,16 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of executors, unlike a cache or a local
-    checkpoint. When the session names no checkpoint folder the frame is persisted
-    instead, which still recomputes from lineage if an executor is lost.
+    A written table survives the loss of executors (unlike a cache or a local
+    checkpoint), is columnar and compressed, and later reads prune it to the columns they
+    use. Each call writes a new folder, so nothing earlier is overwritten. When the
+    session names no checkpoint folder the frame is persisted instead, which still
+    recomputes from lineage if an executor is lost.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if not folder:
+        return df.persist()
+    target = f"{folder.rstrip('/')}/periodica-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
