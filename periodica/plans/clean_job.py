@@ -27,7 +27,7 @@ from periodica.operators.audit import load_audit
 from periodica.session import cut_lineage
 from periodica.plans.workspace import table_name
 from periodica.sources.landing import land_raw, raw_landing
-from periodica.sources.scan import raw_scan
+from periodica.sources.scan import OBSERVATIONS_PATH, raw_scan
 from periodica.sources.tables import (LONG_TABLE, WIDE_TABLE, SourceTables, catalogue_metrics,
                                       read_table, write_table)
 
@@ -56,8 +56,8 @@ def forget_materialised() -> None:
 def located_replies(tables: SourceTables) -> DataFrame:
     """Scanned replies with their located records, materialised once per session and folder."""
     def build():
-        scanned = raw_scan(raw_landing(tables.raw_snapshots), tables.series_registry,
-                           extra=("params",))
+        scanned = raw_scan(raw_landing(tables.raw_snapshots, OBSERVATIONS_PATH),
+                           tables.series_registry, extra=("params",))
         return locate_replies(scanned)
     return materialised(tables, "located", build)
 
@@ -75,7 +75,8 @@ class CleanStages:
 
     @cached_property
     def scanned(self) -> DataFrame:
-        return raw_scan(self.archive, self.tables.series_registry)
+        return raw_scan(raw_landing(self.tables.raw_snapshots, OBSERVATIONS_PATH),
+                        self.tables.series_registry)
 
     @cached_property
     def located(self) -> DataFrame:

@@ -37,9 +37,16 @@ def latest_per_source(df: DataFrame) -> DataFrame:
             .drop("_rank"))
 
 
-def raw_landing(raw: DataFrame) -> DataFrame:
-    """The archive: successful replies only, one per file name, a same-day rerun winning."""
-    return latest_per_source(raw.where(succeeded(raw)).select(*ARCHIVE_COLUMNS))
+def raw_landing(raw: DataFrame, path: str | None = None) -> DataFrame:
+    """The archive: successful replies only, one per file name, a same-day rerun winning.
+
+    ``path`` keeps one endpoint only; a file name fixes its request and so its path, so
+    filtering before the per-file choice is exact and keeps other replies off the shuffle.
+    """
+    kept = raw.where(succeeded(raw))
+    if path is not None:
+        kept = kept.where(F.col("path") == path)
+    return latest_per_source(kept.select(*ARCHIVE_COLUMNS))
 
 
 def land_raw(responses: DataFrame, table_name: str) -> None:
