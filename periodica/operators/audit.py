@@ -18,10 +18,10 @@ def load_audit(registry: DataFrame, located: DataFrame, keys: DataFrame,
     L, and a duplicate otherwise. ``ok`` is true when the series has files, none of them
     is empty and both keys were detected.
     """
+    # The archive holds one reply per file name, so counting rows counts files.
     files = located.groupBy("series_code").agg(
-        F.count_distinct("source").alias("files"),
-        F.count_distinct(F.when(F.col("n_records").isNull() | (F.col("n_records") == 0),
-                                F.col("source"))).alias("empty_files"))
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("n_records").isNull() | (F.col("n_records") == 0)).alias("empty_files"))
     counts = parsed.groupBy("series_code").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("period").isNull() | F.col("value").isNull()).alias("rejected"))

@@ -92,9 +92,17 @@ def unit_mismatch(located: DataFrame, metric_catalog: DataFrame) -> DataFrame:
 
 
 def revision_log(valid: DataFrame) -> DataFrame:
-    """Entity-metric-months whose valid records disagree: first and last value and counts."""
+    """Entity-metric-months whose valid records disagree: first and last value and counts.
+
+    Revised months are found first with a plain min/max of the value (a hash aggregate
+    that reduces before the shuffle); the distinct counts and first/last choice then run
+    on those months only.
+    """
+    keys = ["entity_code", "metric", "period"]
+    revised = (valid.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+               .where(F.col("_lo") != F.col("_hi")).select(*keys))
     rec = F.struct("source", "pos", "value")
-    return (valid.groupBy("entity_code", "metric", "period")
+    return (valid.join(revised, keys, "left_semi").groupBy(*keys)
             .agg(F.min(rec).alias("_first"), F.max(rec).alias("_last"),
                  F.count_distinct("value").alias("n_values"),
                  F.count_distinct("source").alias("n_sources"))
