@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Functions of this module run inside Python workers; ship them by value so that
@@ -172,3 +173,26 @@ def locate_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
                            *LOCATED_FIELDS])
     return replies.select(*keep, body_col).mapInArrow(
         lambda it: _locate_batches(it, keep, body_col), schema)
+
+
+def locate_at_path(replies: DataFrame, records_path: str, unit_path: str | None = None,
+                   body_col: str = "body") -> DataFrame:
+    """Like :func:`locate_replies` for replies of one known layout, entirely JVM-side.
+
+    ``records_path`` is the JSONPath of the record list (for example
+    ``$.result.series[0].observations``) and ``unit_path`` that of the unit text. An empty
+    or missing list gives NULL ``n_records``, as in the search. Numbers are returned as
+    the JSON parser renders them rather than exactly as written.
+    """
+    elements = F.from_json(F.get_json_object(F.col(body_col), records_path), "array<string>")
+    records = F.transform(elements, lambda e: F.struct(
+        F.map_keys(F.from_json(e, "map<string,string>")).alias("k"),
+        F.map_values(F.from_json(e, "map<string,string>")).alias("v")))
+    found = F.when(F.size(elements) > 0, records)
+    unit = F.get_json_object(F.col(body_col), unit_path) if unit_path else F.lit(None)
+    keep = [c for c in replies.columns if c != body_col]
+    return replies.select(
+        *keep,
+        F.when(F.size(elements) > 0, F.size(elements)).cast("int").alias("n_records"),
+        found.cast(T.ArrayType(RECORD_TYPE)).alias("records"),
+        unit.cast("string").alias("reply_unit"))

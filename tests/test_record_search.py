@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 
-from periodica.functions.json_records import find_record_list, locate_body, locate_replies
+from periodica.functions.json_records import (find_record_list, locate_at_path, locate_body,
+                                              locate_replies)
 from periodica.operators.records import detect_keys
 
 R = {"period_start": "2020-01", "value": "1"}
@@ -71,3 +72,23 @@ def test_detect_keys_in_document_order(spark):
             for r in detect_keys(locate_replies(df)).collect()}
     assert keys == {"s1": ("period_start", "value"), "s2": ("Period", "ObsValue"),
                     "s3": ("start_period", None)}
+
+
+def test_known_path_matches_the_search(spark):
+    # Made-up replies of the common layout, plus an empty list and a non-JSON body.
+    def body(records):
+        return json.dumps({"result": {"series": [{"unit_eng": "billion baht",
+                                                  "observations": records}]}})
+    replies = [("a.json", "s", body([R, R2, {"period_start": "2020-03", "value": None}])),
+               ("b.json", "s", body([])),
+               ("c.json", "s", "<html>unavailable</html>")]
+    df = spark.createDataFrame(replies, "source string, series_code string, body string")
+    searched = {r["source"]: r for r in locate_replies(df).collect()}
+    direct = {r["source"]: r for r in locate_at_path(
+        df, "$.result.series[0].observations", "$.result.series[0].unit_eng").collect()}
+    for source in searched:
+        a, b = searched[source], direct[source]
+        assert a["n_records"] == b["n_records"]
+        assert [tuple(map(tuple, (r["k"], r["v"]))) for r in (a["records"] or [])] == \
+            [tuple(map(tuple, (r["k"], r["v"]))) for r in (b["records"] or [])]
+    assert direct["a.json"]["reply_unit"] == "billion baht"
