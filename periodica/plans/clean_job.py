@@ -84,7 +84,9 @@ class CleanStages:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return R.detect_keys(self.located)
+        # One row per series; materialised so later queries do not reread every record
+        # array just for its first element.
+        return materialised(self.tables, "keys", lambda: R.detect_keys(self.located))
 
     @cached_property
     def projected(self) -> DataFrame:
