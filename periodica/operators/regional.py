@@ -23,11 +23,13 @@ def _with_region(df: DataFrame, reporters: DataFrame, exclude=(NATIONAL_TOTAL,))
 
 
 def regional_rollup(long: DataFrame, reporters: DataFrame) -> DataFrame:
-    """Per region, metric and month: the sum over the region's reporters and how many."""
+    """Per region, metric and month: the sum over the region's reporters and how many.
+
+    L holds one row per entity, metric and month, so counting rows counts entities.
+    """
     return (_with_region(long, reporters)
             .groupBy("region", "metric", "period")
-            .agg(F.sum("value").alias("total"),
-                 F.count_distinct("entity_code").alias("n_entities")))
+            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_entities")))
 
 
 def regional_growth(rollup: DataFrame, ch: Channels = DEFAULT) -> DataFrame:
