@@ -3,7 +3,8 @@
 The archive is read as a file stream of Parquet landings. Monitoring counts are
 streaming aggregations in complete mode, so no row is ever dropped for lateness; exact
 repeated landings (same snapshot id) are removed by streaming deduplication whose state
-is bounded by a watermark on the landing time (copies land together). The long table is
+is bounded by a watermark on the landing time (copies land together, and the stream
+arrives in landing-time order). The long table is
 kept current by merging each micro-batch into a :class:`LongTableStore`, which is
 idempotent, so a restart from the checkpoint never double counts.
 """
@@ -18,7 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from periodica.plans.incremental import LongTableStore
 from periodica.sources.landing import outcome
 
-COPY_WINDOW = "1 day"
+# How far behind the newest landing time a copy of a landing may still arrive. The landing
+# stream arrives in landing-time order; a row more than this far out of order would be
+# taken for an expired copy and left out, so the window is generous. The deduplication
+# state holds about this many days of snapshot ids.
+COPY_WINDOW = "7 days"
 
 
 def read_landings(spark: SparkSession, folder: str, schema: T.StructType,
