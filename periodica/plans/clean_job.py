@@ -132,14 +132,6 @@ def clean_stages(tables: SourceTables, keep: str = "first") -> CleanStages:
     return CleanStages(tables, keep)
 
 
-def stored_long_and_wide(tables: SourceTables) -> tuple[DataFrame, DataFrame]:
-    """L and W with their lineage cut, for jobs that read them several times."""
-    stages = clean_stages(tables)
-    long = cut_lineage(stages.long)
-    wide = R.pivot_wide(long, stages.metrics)
-    return long, wide
-
-
 def per_metric_long(stages: CleanStages) -> list[DataFrame]:
     """The deduplicated long rows split into one frame per catalogued metric."""
     return [stages.long.where(F.col("metric") == m) for m in stages.metrics]
