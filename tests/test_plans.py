@@ -8,6 +8,7 @@ from periodica.plans import analysis_job as analysis
 from periodica.plans import clean_job as clean
 from periodica.plans import monitor_job as monitor
 from periodica.operators.records import dedup
+from periodica.sources.landing import raw_landing
 from periodica.sources.tables import SourceTables
 from tests.frames import data_dir
 
@@ -46,3 +47,17 @@ def test_archive_scan_prunes_columns(spark):
     scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
             if "FileScan parquet" in line]
     assert scan and all("body" not in line for line in scan)
+
+
+def test_latest_landing_reduces_before_the_shuffle(spark):
+    # A file name landed many times (a request polled all day) is cut to one row per
+    # map partition before its rows move.
+    archive = raw_landing(SourceTables(spark, data_dir("sf0.001")).raw_snapshots)
+    text = plan_text(archive)
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_registry_join_is_broadcast_when_small(spark):
+    scanned = clean.scan_replies(spark, data_dir("sf0.001"))
+    text = plan_text(scanned)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
