@@ -58,3 +58,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     target = f"{folder.rstrip('/')}/periodica-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def wall_clock(value) -> "Column":
+    """A TIMESTAMP_NTZ literal for a naive ``datetime``, independent of the session time zone.
+
+    ``F.lit(datetime)`` makes a zone-aware TIMESTAMP, which compares with the archive's
+    wall-clock landing times shifted by the session's offset; going through text avoids it.
+    """
+    from pyspark.sql import functions as F
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
