@@ -44,14 +44,17 @@ def distinct_landings(stream: DataFrame) -> DataFrame:
             .dropDuplicatesWithinWatermark(["snapshot_id"]))
 
 
+def landing_hour(landed: F.Column) -> F.Column:
+    """The start of the landing's hour on the wall clock, whatever the session time zone."""
+    return F.make_timestamp_ntz(F.year(landed), F.month(landed), F.dayofmonth(landed),
+                                F.hour(landed), F.lit(0), F.lit(0))
+
+
 def landing_monitor(stream: DataFrame) -> DataFrame:
     """Landings per hour of landing time and fetch outcome (one-hour tumbling windows)."""
-    landed = F.col("landed_at")
-    # The hour's start on the landing wall clock, whatever the session time zone.
-    hour = F.make_timestamp_ntz(F.year(landed), F.month(landed), F.dayofmonth(landed),
-                                F.hour(landed), F.lit(0), F.lit(0))
     return (distinct_landings(stream)
-            .groupBy(hour.alias("window_start"), outcome().alias("outcome"))
+            .groupBy(landing_hour(F.col("landed_at")).alias("window_start"),
+                     outcome().alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
