@@ -178,6 +178,14 @@ def marginals_of(texts: list[list[bytes]], lengths: np.ndarray, model: ToxicityM
     return both / (1 + both)
 
 
+def score_batch(texts: list[list[bytes]], model: ToxicityModel, known: dict[bytes, float]):
+    """Score of each text, its highest marginal, and the marginals and lengths behind them."""
+    lengths = np.array([len(words) for words in texts], int)
+    marginals = marginals_of(texts, lengths, model, known)
+    x = statistics(marginals, lengths)
+    return 1 / (1 + np.exp(-x @ np.array(model.curve))), x[:, 1], marginals, lengths
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, predicted, spans`` for each row of ``docs``, from its whole text.
 
@@ -189,15 +197,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         known: dict[bytes, float] = {}
         for batch in batches:
             texts = [words_of(text.as_py()) for text in batch.column("text")]
-            lengths = np.array([len(words) for words in texts], int)
-            marginals = marginals_of(texts, lengths, model, known)
-            x = statistics(marginals, lengths)
-            score = 1 / (1 + np.exp(-x @ np.array(model.curve)))
+            score, highest, marginals, lengths = score_batch(texts, model, known)
             ends = np.cumsum(lengths)
             spans = []
             for row, (end, length) in enumerate(zip(ends, lengths, strict=True)):
                 found = []
-                if x[row, 1] > 0.5:
+                if highest[row] > 0.5:
                     marked = marginals[end - length:end] > 0.5
                     for k, word in enumerate(_WORD.finditer(batch.column("text")[row].as_py())):
                         if marked[k] and k and marked[k - 1]:
@@ -213,6 +218,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scored, "doc_id long, score double, predicted int, spans string")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that score under one half, with all their columns."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, float] = {}
+        for batch in batches:
+            score = score_batch([words_of(text.as_py()) for text in batch.column("text")], model, known)[0]
+            yield batch.filter(pa.array(score < 0.5))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def trained_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of four of the five folds of the labelled documents."""
     learned = labels.where(fold("doc_id", 5) != 0)
