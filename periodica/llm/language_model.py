@@ -160,6 +160,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The end token and the most frequent words, at most about ``CARRIED_COUNTS`` of them.
+
+    Words are taken by levels of their count, so that their number is known before any is
+    collected.
+    """
+    level = F.floor(F.log2("n") * 16)
+    short = counts.where((F.length("token") <= CARRIED_BYTES) & (F.length("token") > 0)).withColumn("level", level)
+    least, words = None, 0
+    for row in short.groupBy("level").count().orderBy(F.desc("level")).collect():
+        words += row["count"]
+        if words > CARRIED_COUNTS:
+            break
+        least = row["level"]
+    end = counts.where(F.length("token") == 0)
+    return end if least is None else end.unionByName(short.where(F.col("level") >= least).drop("level"))
+
+
 def _seen(batches: Iterator[pa.RecordBatch], model: LanguageModel):
     """Classes, contexts and lengths of the texts, in parts of a bounded number of texts."""
     end = model.classes[END]
@@ -176,10 +194,8 @@ def train_model(docs: DataFrame, counts: DataFrame) -> LanguageModel | None:
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     if not totals[1]:
         return None
-    short = counts.where((F.length("token") <= CARRIED_BYTES) & (F.length("token") > 0))
-    carried = [(END, counts.where(F.length("token") == 0).first()["n"])]
-    carried += [(bytes(row["token"]), row["n"]) for row in
-                short.orderBy(F.desc("n"), "token").limit(CARRIED_COUNTS).collect()]
+    carried = [(bytes(row["token"]), row["n"]) for row in frequent_words(counts).collect()]
+    carried.sort(key=lambda pair: (pair[0] != END, -pair[1], pair[0]))
     own = {token: k for k, (token, _) in enumerate(carried[:OWN_CLASSES])}
     model = LanguageModel(dict(carried), own, np.zeros(CLASSES), totals[0], totals[1])
 
