@@ -10,9 +10,10 @@ logistic curve over the marginals of a document gives its score.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodica.llm.samples import fold, labelled_sample
+from periodica.llm.samples import distinct_texts, fold, labelled_sample
 from periodica.llm.words import words_of
 
 TRAIN_TEXTS = 2000          # at most so many training texts of either label
@@ -73,6 +74,12 @@ def sweep(odds: np.ndarray, lengths: np.ndarray, links) -> tuple[np.ndarray, np.
     return forward, backward
 
 
+def marginals_from(odds: np.ndarray, lengths: np.ndarray, links) -> np.ndarray:
+    forward, backward = sweep(odds, lengths, links)
+    both = forward * backward
+    return both / (1 + both)
+
+
 def statistics(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Of each text: 1, its highest marginal, and the logarithm of 1 + the sum of them."""
     out = np.zeros((len(lengths), 3))
@@ -85,20 +92,21 @@ def statistics(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def telling_features(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
-    """Features whose texts are toxic far more often than texts are, beyond chance."""
-    found = (Counter(), Counter())
+def telling_features(texts: list[np.ndarray], toxic: np.ndarray, has: np.ndarray, n_features: int) -> np.ndarray:
+    """Numbers of the features whose texts are toxic far more often than texts are, beyond chance.
+
+    ``texts`` holds word numbers and ``has`` the feature numbers of each word.
+    """
+    found = np.zeros((2, n_features + 1))
     for words, label in zip(texts, toxic, strict=True):
-        found[int(label)].update({f for word in set(words) for f in features(word)})
+        found[label, np.unique(has[np.unique(words)])] += 1
+    no, yes = found[:, :n_features]
     n = np.bincount(toxic, minlength=2)
-    names = list(found[1])
-    yes = np.array([found[1][f] for f in names], float)
-    no = np.array([found[0][f] for f in names], float)
-    share, usual = yes / (yes + no), n[1] / n.sum()
-    evidence = yes * np.log(share / usual) + no * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
+    share, usual = yes / np.maximum(yes + no, 1), n[1] / n.sum()
+    evidence = (yes * np.log(np.maximum(share, 1e-9) / usual)
+                + no * np.log(np.maximum(1 - share, 1e-9) / (1 - usual)))
     ratio = (yes / n[1]) / ((no + 0.5) / n[0])
-    return {names[k] for k in np.flatnonzero((evidence >= TELLING_EVIDENCE) & (ratio >= TELLING_RATIO)
-                                             & (share > usual))}
+    return np.flatnonzero((evidence >= TELLING_EVIDENCE) & (ratio >= TELLING_RATIO) & (share > usual))
 
 
 def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
@@ -108,28 +116,29 @@ def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
         share = float(toxic.mean()) if len(toxic) else 0.0
         logit = float(np.log((share * 0.98 + 0.01) / (0.99 - share * 0.98)))
         return ToxicityModel({}, -9.0, (1.0, 1.0, 1.0, 1.0), (logit, 0.0, 0.0))
-    texts = [words_of(text) for text, _ in rows]
+    word_numbers: dict[bytes, int] = {}
+    texts = [np.array([word_numbers.setdefault(w, len(word_numbers)) for w in words_of(text)], np.int32)
+             for text, _ in rows]
     lengths = np.array([len(words) for words in texts])
-    telling = telling_features(texts, toxic)
-    column = {f: k for k, f in enumerate(sorted(telling))}
-    known: dict[bytes, list[int]] = {}
-    owner, which, tags = [], [], np.zeros(lengths.sum(), bool)
-    place = 0
-    for words, label in zip(texts, toxic, strict=True):
-        for word in words:
-            if word not in known:
-                known[word] = [column[f] for f in features(word) if f in column]
-            if own := known[word]:
-                owner += [place] * len(own)
-                which += own
-                tags[place] = label
-            place += 1
-    owner, which = np.array(owner, int), np.array(which, int)
+    numbers: dict[bytes, int] = {}
+    has = np.full((len(word_numbers), 1 + len(PREFIX_LETTERS)), -1, np.int32)
+    for word, k in word_numbers.items():
+        for place, feature in enumerate(features(word)):
+            has[k, place] = numbers.setdefault(feature, len(numbers))
+    telling = telling_features(texts, toxic, has, len(numbers))
+    column = np.full(len(numbers) + 1, -1, np.int32)
+    column[telling] = np.arange(len(telling))
+    words = np.concatenate(texts)
+    owner, place = np.nonzero(column[has][words] >= 0)
+    which = column[has[words[owner], place]]
+    tags = np.zeros(len(words), bool)
+    tags[owner] = np.repeat(toxic, lengths)[owner]
+    names = {k: feature for feature, k in numbers.items() if column[k] >= 0}
 
     spans = np.concatenate([np.r_[np.full(n // TRAIN_SPAN, TRAIN_SPAN), n % TRAIN_SPAN] for n in lengths])
     spans = spans[spans > 0]
-    weights, links, bias = np.zeros(len(column)), np.zeros(4), -3.0
-    speed = np.full(len(column) + 5, 1e-8)
+    weights, links, bias = np.zeros(len(telling)), np.zeros(4), -3.0
+    speed = np.full(len(telling) + 5, 1e-8)
     inner = np.ones(len(tags), bool)
     inner[np.cumsum(spans) - spans] = False
     inner = np.flatnonzero(inner)
@@ -143,15 +152,15 @@ def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
         left, right = forward[inner - 1], odds[inner] * backward[inner]
         joint = np.array([t[0] + 0 * left, t[1] * right, t[2] * left, t[3] * left * right])
         expected = (joint / joint.sum(axis=0)).sum(axis=1)
-        slope = np.r_[np.bincount(which, wrong[owner], len(column)), pairs - expected, wrong.sum()] / len(rows)
+        slope = np.r_[np.bincount(which, wrong[owner], len(telling)), pairs - expected, wrong.sum()] / len(rows)
         slope -= PENALTY * np.r_[weights, links, 0.0]
         speed += slope**2
         step = RATE * slope / np.sqrt(speed)
         weights, links, bias = weights + step[:-5], links + step[-5:-1], bias + step[-1]
-    model = ToxicityModel(dict(zip(column, weights.tolist(), strict=True)), float(bias),
+    model = ToxicityModel({names[k]: float(w) for k, w in zip(telling.tolist(), weights, strict=True)}, float(bias),
                           tuple(np.exp(links).tolist()), ())
-    known_odds: dict[bytes, float] = {}
-    x = statistics(marginals_of(texts, lengths, model, known_odds), lengths)
+    odds = np.exp(np.clip(bias + np.bincount(owner, weights[which], len(tags)), -30, 30))
+    x = statistics(marginals_from(odds, lengths, model.links), lengths)
     curve = np.zeros(3)
     for _ in range(25):  # Newton's method, with a small penalty
         p = 1 / (1 + np.exp(-x @ curve))
@@ -173,9 +182,7 @@ def marginals_of(texts: list[list[bytes]], lengths: np.ndarray, model: ToxicityM
         return value
 
     odds = np.fromiter((own(word) for words in texts for word in words), float, int(lengths.sum()))
-    forward, backward = sweep(odds, lengths, model.links)
-    both = forward * backward
-    return both / (1 + both)
+    return marginals_from(odds, lengths, model.links)
 
 
 def score_batch(texts: list[list[bytes]], model: ToxicityModel, known: dict[bytes, float]):
@@ -230,9 +237,20 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def trained_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model of four of the five folds of the labelled documents."""
+    """A model of four of the five folds of the labelled documents.
+
+    The training sample has both labels in like numbers, so scores are shifted to the share
+    of toxic documents among all labelled ones.
+    """
     learned = labels.where(fold("doc_id", 5) != 0)
-    return train_toxicity(labelled_sample(docs, learned, "toxic", TRAIN_TEXTS))
+    rows = distinct_texts(labelled_sample(docs, learned, "toxic", TRAIN_TEXTS))
+    model = train_toxicity(rows)
+    shares = dict(learned.where("toxic IS NOT NULL").groupBy("toxic").count().collect())
+    sampled = Counter(label for _, label in rows)
+    if len(sampled) < 2:
+        return model
+    shift = math.log(shares[1] / sampled[1]) - math.log(shares[0] / sampled[0])
+    return replace(model, curve=(model.curve[0] + shift, *model.curve[1:]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
