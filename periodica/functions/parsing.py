@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly YYYY-MM with a month 01-12, or exactly YYYY-MM-DD (validated by the date cast).
-YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YEAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # An optionally signed decimal number with an optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -150,7 +150,7 @@ def rebased_index(common: DataFrame, cols: list[str], out: list[str], base: floa
     """
     w = _by(keys, "period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return common.select(*keys, "period", *[
-        round_half_away(F.lit(base) * safe_ratio(F.col(c), F.first(c).over(w)), digits).alias(o)
+        round_half_away(safe_ratio(F.lit(base) * F.col(c), F.first(c).over(w)), digits).alias(o)
         for c, o in zip(cols, out)])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from periodica.operators.analytics import DEFAULT, KEYS, Channels
 
 ORIGIN = "2014-01-01"
+CALENDAR_MONTHS = 12 * 1900     # months either way of the origin that forecasts may name
 
 
 def month_number(period: Column, origin: str = ORIGIN) -> Column:
@@ -42,11 +43,15 @@ def channel_trends(wide: DataFrame, ch: Channels = DEFAULT, keys=KEYS,
 
 
 def meeting_month(trends: DataFrame, origin: str = ORIGIN) -> DataFrame:
-    """Add ``forecast_month`` where the challenger's trend overtakes the incumbent's."""
+    """Add ``forecast_month`` where the challenger's trend overtakes the incumbent's.
+
+    Nearly parallel trends meet so far away that the calendar has no such month; it is NULL
+    then, as for trends that never meet.
+    """
     converging = F.col("b_chal") > F.col("b_inc")
     t_star = (F.col("a_inc") - F.col("a_chal")) / (F.col("b_chal") - F.col("b_inc"))
     return trends.withColumn("forecast_month",
-                             F.when(converging, month_at(t_star, origin)))
+                             F.when(converging & (F.abs(t_star) <= CALENDAR_MONTHS), month_at(t_star, origin)))
 
 
 def crossover_forecast(wide: DataFrame, ch: Channels = DEFAULT, keys=KEYS,
@@ -54,15 +59,17 @@ def crossover_forecast(wide: DataFrame, ch: Channels = DEFAULT, keys=KEYS,
     """For entities whose challenger has never led: the forecast crossover month.
 
     ``status`` is ``forecast`` (trends meet after the last month seen), ``due`` (the trends
-    already met but no month with both values showed a lead) or ``not_converging``
-    (the challenger grows no faster than the incumbent; ``forecast_month`` is NULL).
+    already met but no month with both values showed a lead), ``not_converging`` (the
+    challenger grows no faster than the incumbent) or ``beyond_calendar`` (the trends are so
+    nearly parallel that no month can be named). ``forecast_month`` is NULL for the last two.
     Trends are annual percent changes, ``100 * (exp(12 b) - 1)``.
     """
     inc, chal = ch.value(ch.incumbent), ch.value(ch.challenger)
     ever_ahead = (wide.where(F.col(chal) > F.col(inc)).select(*keys).distinct())
     trends = channel_trends(wide, ch, keys, origin).where(F.col("n_months") >= min_months)
     fc = meeting_month(trends.join(ever_ahead, list(keys), "left_anti"), origin)
-    status = (F.when(F.col("forecast_month").isNull(), F.lit("not_converging"))
+    status = (F.when(F.col("forecast_month").isNull() & (F.col("b_chal") > F.col("b_inc")), F.lit("beyond_calendar"))
+              .when(F.col("forecast_month").isNull(), F.lit("not_converging"))
               .when(F.col("forecast_month") <= F.col("last_month"), F.lit("due"))
               .otherwise(F.lit("forecast")))
     return fc.select(

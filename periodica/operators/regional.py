@@ -55,6 +55,15 @@ def crossover_by_region(flags: DataFrame, reporters: DataFrame,
     return counted.withColumn("share_ahead", safe_ratio(F.col("n_ahead"), F.col("n_both")))
 
 
+def channel_mix_share(mix: DataFrame) -> DataFrame:
+    """Each channel's fraction of its kind's yearly value, from :func:`channel_mix_by_kind`.
+
+    NULL where the kind's total is 0. Reporters of unknown kind have shares of their own.
+    """
+    whole = F.sum("total_value").over(Window.partitionBy("kind", "yr"))
+    return mix.select("kind", "channel", "yr", safe_ratio(F.col("total_value"), whole).alias("share"))
+
+
 def channel_mix_by_kind(long: DataFrame, metric_catalog: DataFrame,
                         reporters: DataFrame) -> DataFrame:
     """Yearly value per channel for each kind of reporter (NULL kind when unknown)."""

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from periodica.operators import analytics as A
 from periodica.operators import forecast as FC
 from periodica.operators import regional as G
-from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
-from periodica.sources.tables import SourceTables
+from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_run, clean_stages
+from periodica.plans.workspace import table_name
+from periodica.session import cut_lineage
+from periodica.sources.tables import WIDE_TABLE, SourceTables, write_table
 
 CH = A.DEFAULT
 VOLUMES = [CH.volume(CH.incumbent), CH.volume(CH.challenger)]
@@ -159,6 +161,33 @@ def channel_mix_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tables.reporters)
 
 
+def channel_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of the yearly value of a kind of reporter."""
+    return G.channel_mix_share(channel_mix_by_kind(spark, data_dir))
+
+
+def yearly_report(wide: DataFrame) -> DataFrame:
+    """Per entity and year of ``wide``: months seen, volumes, growth and average payments."""
+    growth = A.yoy_growth(A.annual_rollup(wide, VOLUMES), CH)
+    return growth.join(A.avg_ticket(wide, CH), ["entity_code", "yr"], "left")
+
+
+def stored_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the archive, then analyse the stored wide table alone.
+
+    Returns the yearly report. The rebased index and the first months in the lead are
+    written to the tables ``rebased_index`` and ``first_lead_months``.
+    """
+    clean_run(spark, data_dir)
+    spark.catalog.refreshTable(table_name(spark, WIDE_TABLE))
+    wide = spark.table(table_name(spark, WIDE_TABLE))
+    index = A.rebased_index(A.common_periods(wide, VOLUMES), VOLUMES,
+                            [f"{CH.incumbent}_idx", f"{CH.challenger}_idx"])
+    write_table(index, table_name(spark, "rebased_index"))
+    write_table(A.first_lead_months(A.lead_flag(wide, CH), 3, CH), table_name(spark, "first_lead_months"))
+    return cut_lineage(yearly_report(wide))
+
+
 def crossover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For reporters whose mobile value never led: the month the trends say it will."""
     return FC.crossover_forecast(_wide(spark, data_dir), CH)
@@ -174,14 +203,16 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis job's four results as one tagged table.
 
     Each row carries ``analysis`` (growth, ticket, index, lead), the entity, a year or
-    month, and the analysis' two figures per channel as ``cheque`` and ``mobile``.
+    month, and the analysis' two figures per channel as ``cheque`` and ``mobile``. Growth
+    rows also have the year's volumes and ``months_in_year``, which marks partial years.
     """
     wide = _wide(spark, data_dir)
     annual = A.annual_rollup(wide, _stages(spark, data_dir).metrics)
     inc, chal = CH.incumbent, CH.challenger
     growth = A.yoy_growth(annual, CH).select(
         F.lit("growth").alias("analysis"), "entity_code", "yr", F.lit(None).cast("date")
-        .alias("period"), F.col(f"{inc}_yoy_pct").alias(inc), F.col(f"{chal}_yoy_pct").alias(chal))
+        .alias("period"), F.col(f"{inc}_yoy_pct").alias(inc), F.col(f"{chal}_yoy_pct").alias(chal),
+        f"{inc}_vol", f"{chal}_vol", "months_in_year")
     ticket = A.avg_ticket(wide, CH).select(
         F.lit("ticket").alias("analysis"), "entity_code", "yr", F.lit(None).cast("date")
         .alias("period"), F.col(f"{inc}_avg_baht").alias(inc),
@@ -194,7 +225,8 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("lead").alias("analysis"), "entity_code",
         F.year("crossover_month").alias("yr"), F.col("crossover_month").alias("period"),
         F.col(CH.value(inc)).alias(inc), F.col(CH.value(chal)).alias(chal))
-    return growth.unionByName(ticket).unionByName(index).unionByName(lead)
+    rest = ticket.unionByName(index).unionByName(lead)
+    return growth.unionByName(rest, allowMissingColumns=True)
 
 
 def charts_run(spark: SparkSession, data_dir: str) -> DataFrame:

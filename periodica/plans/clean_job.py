@@ -35,12 +35,12 @@ _MATERIALISED: dict[tuple, DataFrame] = {}
 
 
 def materialised(tables: SourceTables, stage: str, build) -> DataFrame:
-    """``build()`` checkpointed once per session, archive folder and stage name.
+    """``build()`` checkpointed once per session, state of the archive folder and stage name.
 
     The record search and the cleaned tables are reused by every later query of the
     session, as the analysis jobs read the stored tables rather than the archive.
     """
-    key = (tables.spark.sparkContext.applicationId, tables.folder, stage)
+    key = (tables.spark.sparkContext.applicationId, tables.folder, tables.version, stage)
     found = _MATERIALISED.get(key)
     if found is None:
         found = cut_lineage(build())
@@ -132,11 +132,6 @@ def clean_stages(tables: SourceTables, keep: str = "first") -> CleanStages:
     return CleanStages(tables, keep)
 
 
-def per_metric_long(stages: CleanStages) -> list[DataFrame]:
-    """The deduplicated long rows split into one frame per catalogued metric."""
-    return [stages.long.where(F.col("metric") == m) for m in stages.metrics]
-
-
 # ---------------------------------------------------------------- job entry points
 # Each takes a session and the folder holding the archive tables and returns a DataFrame.
 
@@ -208,22 +203,29 @@ def latest_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-metric long frames stacked, full-row repeats kept once."""
-    return R.union_series(per_metric_long(_stages(spark, data_dir)))
+    """The long rows of all metrics, full-row repeats kept once (L has none already)."""
+    return _stages(spark, data_dir).long
 
 
 def series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per registered series: files, records, rejected, duplicates, kept and usability."""
-    return _stages(spark, data_dir).audit
+    """Per registered series: files, records, rejected, duplicates, kept and usability.
+
+    The audit table is written as well.
+    """
+    audit = cut_lineage(_stages(spark, data_dir).audit)
+    write_table(audit, table_name(spark, AUDIT_TABLE))
+    return audit
 
 
 def publish(stages: CleanStages, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """Write the audit, then L and W (each replaced in full); return L and W as stored."""
+    """Write the audit, then L and W (each replaced in full); return both.
+
+    What is returned does not read the stored tables, so it outlives their next rewrite.
+    """
     write_table(stages.audit, table_name(spark, AUDIT_TABLE))
-    long = cut_lineage(stages.long)
-    write_table(long, table_name(spark, LONG_TABLE))
-    write_table(R.pivot_wide(long, stages.metrics), table_name(spark, WIDE_TABLE))
-    return spark.table(table_name(spark, LONG_TABLE)), spark.table(table_name(spark, WIDE_TABLE))
+    write_table(stages.long, table_name(spark, LONG_TABLE))
+    write_table(stages.wide, table_name(spark, WIDE_TABLE))
+    return stages.long, stages.wide
 
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,14 +233,14 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = _stages(spark, data_dir)
     write_table(stages.audit, table_name(spark, AUDIT_TABLE))
     write_table(stages.long, table_name(spark, LONG_TABLE))
-    return spark.table(table_name(spark, LONG_TABLE))
+    return stages.long
 
 
 def payments_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot L into W, write W and return it."""
     stages = _stages(spark, data_dir)
     write_table(stages.wide, table_name(spark, WIDE_TABLE))
-    return spark.table(table_name(spark, WIDE_TABLE))
+    return stages.wide
 
 
 def clean_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from periodica.functions.json_records import locate_replies
 from periodica.session import cut_lineage
 from periodica.sources.fetch import Transport, fetch_json, to_archive_rows
-from periodica.sources.landing import land_raw
+from periodica.sources.landing import land_raw, succeeded
 from periodica.sources.requests import PLAN_COLUMNS, REPLY_CAP, pending_requests
 from periodica.sources.requests import request_plan as plan_requests
 from periodica.sources.tables import SourceTables
@@ -61,34 +61,38 @@ def ingest(tables: SourceTables, transport: Transport, run_day: dt.date | str,
 
 
 def page_series(tables: SourceTables, transport: Transport, run_day: dt.date | str,
-                cap: int = REPLY_CAP, parallelism: int = 8, max_rounds: int = 1000,
+                cap: int = REPLY_CAP, parallelism: int = 8,
                 enrich: Callable[[DataFrame], DataFrame] = _same,
                 **fetch_options) -> DataFrame:
-    """Fetch each series window after window until a reply holds fewer than ``cap`` records.
-
-    Each round fetches the next window of every series still open, in parallel across
-    series; a series closes when its reply is short (or fails). Returns all fetched
-    windows as archive rows, with the window number in ``request_name`` (``_p<n>``).
+    """Fetch each series window after window until a reply is shorter than its window.
+
+    A window holds as many months as the registry says a reply of the series may have
+    (``window_months``, else ``cap``). Each round fetches the next window of every series
+    still open, in parallel across series. A series closes when a successful reply is short
+    or its range ends. A failed window does not close it: the next ones are fetched all the
+    same, and the failed one is returned with its error, to be fetched again. Returns all
+    fetched windows as archive rows, with the window number in ``request_name`` (``_p<n>``).
     """
-    spark = tables.spark
     day = F.lit(str(run_day)).cast("date")
     reg = tables.series_registry
     start = F.trunc(F.col("requested_from").try_cast("date"), "month")
     stop = F.coalesce(F.col("requested_to").try_cast("date"), day)
-    open_series = reg.select("prefix", "series_code", start.alias("_from"), stop.alias("_to"))
+    size = F.when(F.col("window_months") > 0, F.col("window_months")).otherwise(cap).cast("int")
+    open_series = reg.select("prefix", "series_code", start.alias("_from"), stop.alias("_to"),
+                             size.alias("_size")).where("_from <= _to")
     results = None
     round_no = 0
-    while round_no < max_rounds:
+    while results is None or not open_series.isEmpty():
         round_no += 1
-        window_start = F.add_months(F.col("_from"), (round_no - 1) * cap)
-        window_end = F.least(F.last_day(F.add_months(window_start, cap - 1)), F.col("_to"))
-        plan = (open_series.where(window_start <= F.col("_to")).select(
+        window_start = F.add_months(F.col("_from"), F.col("_size") * (round_no - 1))
+        window_end = F.least(F.last_day(F.add_months(window_start, F.col("_size") - 1)), F.col("_to"))
+        plan = (open_series.select(
             F.concat(F.col("prefix"), F.lit(f"_p{round_no}")).alias("request_name"),
             F.lit("/observations/").alias("path"), "series_code",
             F.lit(None).cast("string").alias("keyword"),
             F.date_format(window_start, "yyyy-MM-dd").alias("start_period"),
             F.date_format(window_end, "yyyy-MM-dd").alias("end_period"),
-            F.lit("asc").alias("sort_by"), "prefix", "_from", "_to"))
+            F.lit("asc").alias("sort_by"), "prefix", "_from", "_to", "_size"))
         fetched = cut_lineage(fetch_json(enrich(plan), transport, parallelism=parallelism,
                                          **fetch_options))
         counted = locate_replies(fetched.withColumn("_reply", F.col("body")), body_col="_reply")
@@ -96,11 +100,10 @@ def page_series(tables: SourceTables, transport: Transport, run_day: dt.date | s
         rows = to_archive_rows(counted.select(*PLAN_COLUMNS, "params", "status", "attempts",
                                               "body", "error"), reg, run_day)
         results = rows if results is None else results.unionByName(rows)
-        open_series = counted.where(F.col("_n") >= cap).select("prefix", "series_code",
-                                                              "_from", "_to")
-        if open_series.isEmpty():
-            break
-    return results if results is not None else spark.createDataFrame([], rows.schema)
+        goes_on = ~succeeded(counted) | (F.col("_n") >= F.col("_size"))
+        more = F.add_months(F.col("_from"), F.col("_size") * round_no) <= F.col("_to")
+        open_series = counted.where(goes_on & more).select("prefix", "series_code", "_from", "_to", "_size")
+    return results
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -8,6 +8,8 @@ from periodica.operators import catalogue as C
 from periodica.operators import monitoring as M
 from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
 from periodica.sources.scan import orphan_snapshots as _orphans
+from periodica.sources.landing import raw_landing
+from periodica.sources.requests import CATALOGUE_PATH, SEARCH_PATH
 from periodica.sources.tables import SourceTables
 
 
@@ -83,12 +85,12 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series returned by each archived keyword search."""
     stages = _stages(spark, data_dir)
-    return C.search_hits(stages.archive, stages.tables.search_terms)
+    return C.search_hits(raw_landing(stages.tables.raw_snapshots, SEARCH_PATH), stages.tables.search_terms)
 
 
 def catalogue_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue categories per fetch day, marked added, kept or dropped."""
-    return C.catalogue_categories(_stages(spark, data_dir).archive)
+    return C.catalogue_categories(raw_landing(_stages(spark, data_dir).tables.raw_snapshots, CATALOGUE_PATH))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodica.session import cut_lineage
+
 ARCHIVE_COLUMNS = ["snapshot_id", "source", "request_name", "dataset", "path", "params",
                    "fetched_at", "landed_at", "body"]
 
@@ -50,22 +52,30 @@ def raw_landing(raw: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def land_raw(responses: DataFrame, table_name: str) -> None:
-    """Append fetched replies to the partitioned archive table.
+    """Merge fetched replies into the partitioned archive table.
 
-    The archive is partitioned by ``fetched_at`` and ``dataset``. A same-day rerun of a
-    dataset replaces only its own partitions (dynamic partition overwrite); other days
-    accumulate. Failed fetches are kept out of the archive.
+    The archive is partitioned by ``fetched_at`` and ``dataset``. Of each file name the
+    latest landing stays, and every other reply landed earlier is kept, so a resumed run or
+    a rerun with failures loses nothing. Only the partitions that get new replies are
+    rewritten (dynamic partition overwrite). Failed fetches are kept out of the archive.
     """
     spark = responses.sparkSession
     archived = responses.where(succeeded(responses)).select(*ARCHIVE_COLUMNS)
     if not spark.catalog.tableExists(table_name):
-        (archived.write.format("parquet").partitionBy("fetched_at", "dataset")
-         .saveAsTable(table_name))
+        (latest_per_source(archived).hint("rebalance", "fetched_at", "dataset")
+         .write.format("parquet").partitionBy("fetched_at", "dataset").saveAsTable(table_name))
         return
+    # Replies are read twice below, so they are written once first.
+    archived = cut_lineage(archived)
+    spark.catalog.refreshTable(table_name)
+    earlier = spark.table(table_name).join(
+        archived.select("fetched_at", "dataset").distinct(), ["fetched_at", "dataset"], "left_semi")
+    merged = latest_per_source(earlier.select(*ARCHIVE_COLUMNS).unionByName(archived))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         columns = spark.table(table_name).columns
-        archived.select(*columns).write.insertInto(table_name, overwrite=True)
+        (merged.select(*columns).hint("rebalance", "fetched_at", "dataset")
+         .write.insertInto(table_name, overwrite=True))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

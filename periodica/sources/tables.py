@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,19 @@ class SourceTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
 
+    @cached_property
+    def version(self) -> str:
+        """A digest of the names, sizes and times of the folder's files, read once.
+
+        It changes when replies land or a reference table is edited. Only the files are
+        listed; none is opened.
+        """
+        names = (RAW_TABLE, REGISTRY_TABLE, REPORTERS_TABLE, METRICS_TABLE, SEARCH_TABLE)
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load([os.path.join(self.folder, f"{name}.parquet") for name in names]))
+        one = F.xxhash64("path", F.col("modificationTime").cast("long"), "length")
+        return str(tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(one)).first()))
+
     @property
     def raw_snapshots(self) -> DataFrame:
         return self.table(RAW_TABLE)

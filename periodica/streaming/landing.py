@@ -2,10 +2,10 @@
 
 The archive is read as a file stream of Parquet landings. Monitoring counts are
 streaming aggregations in complete mode, so no row is ever dropped for lateness; exact
-repeated landings (same snapshot id) are removed by streaming deduplication whose state
-is bounded by a watermark on the landing time (copies land together, and the stream
-arrives in landing-time order). The long table is
-kept current by merging each micro-batch into a :class:`LongTableStore`, which is
+repeated landings (same snapshot id) count once, however late a copy arrives: the state
+holds the id of every landing, so long-running monitors should keep it on disk
+(``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider). The long
+table is kept current by merging each micro-batch into a :class:`LongTableStore`, which is
 idempotent, so a restart from the checkpoint never double counts.
 """
 
@@ -19,12 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from periodica.plans.incremental import LongTableStore
 from periodica.sources.landing import outcome
 
-# How far behind the newest landing time a copy of a landing may still arrive. The landing
-# stream arrives in landing-time order; a row more than this far out of order would be
-# taken for an expired copy and left out, so the window is generous. The deduplication
-# state holds about this many days of snapshot ids.
-COPY_WINDOW = "7 days"
-
 
 def read_landings(spark: SparkSession, folder: str, schema: T.StructType,
                   files_per_trigger: int = 1) -> DataFrame:
@@ -34,14 +28,8 @@ def read_landings(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def distinct_landings(stream: DataFrame) -> DataFrame:
-    """Drop exact repeated landings (same snapshot id, landed together).
-
-    The landing time is recorded without a time zone; the watermark runs on it read as
-    session-time-zone TIMESTAMP in ``_event_time``.
-    """
-    return (stream.withColumn("_event_time", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_event_time", COPY_WINDOW)
-            .dropDuplicatesWithinWatermark(["snapshot_id"]))
+    """Drop exact repeated landings (same snapshot id), whenever they arrive."""
+    return stream.dropDuplicates(["snapshot_id"])
 
 
 def landing_hour(landed: F.Column) -> F.Column:
