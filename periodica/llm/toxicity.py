@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from periodica.llm.samples import distinct_texts, fold, labelled_sample
 from periodica.llm.words import words_of
 
-TRAIN_TEXTS = 2000          # at most so many training texts of either label
+TRAIN_TEXTS = 1000          # at most so many training texts of either label
 TELLING_RATIO = 5.0         # least ratio of a telling feature's share of toxic to other texts
 TELLING_EVIDENCE = 14.0     # nats by which its texts are more often toxic than all are
-TRAIN_SPAN = 256            # longer texts are trained on in consecutive spans of so many words
+CHAIN_WORDS = 256           # longer texts are tagged in consecutive chains of so many words
 PREFIX_LETTERS = (4, 5, 6)
 STEPS, RATE, PENALTY = 60, 0.3, 1e-3
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 512
 _EDGES = bytes(set(range(33, 128)) - set(b"abcdefghijklmnopqrstuvwxyz"))
 _WORD = regex.compile(r"[^\x20\x09-\x0D]+")
 
@@ -74,21 +75,31 @@ def sweep(odds: np.ndarray, lengths: np.ndarray, links) -> tuple[np.ndarray, np.
     return forward, backward
 
 
+def chains(lengths: np.ndarray) -> np.ndarray:
+    """Lengths of the chains that texts of these lengths are cut into."""
+    whole = lengths // CHAIN_WORDS
+    counts = np.stack([whole, np.ones_like(whole)], axis=1).ravel()
+    sizes = np.stack([np.full_like(whole, CHAIN_WORDS), lengths % CHAIN_WORDS], axis=1).ravel()
+    return np.repeat(sizes, counts)[np.repeat(sizes, counts) > 0]
+
+
 def marginals_from(odds: np.ndarray, lengths: np.ndarray, links) -> np.ndarray:
-    forward, backward = sweep(odds, lengths, links)
+    forward, backward = sweep(odds, chains(lengths), links)
     both = forward * backward
     return both / (1 + both)
 
 
 def statistics(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Of each text: 1, its highest marginal, and the logarithm of 1 + the sum of them."""
-    out = np.zeros((len(lengths), 3))
+    """Of each text: 1, its highest marginal, and the logarithms of 1 + their sum and their percentage."""
+    out = np.zeros((len(lengths), 4))
     out[:, 0] = 1
     filled = np.flatnonzero(lengths)
     if len(filled):
         starts = (np.cumsum(lengths) - lengths)[filled]
         out[filled, 1] = np.maximum.reduceat(marginals, starts)
-        out[filled, 2] = np.log1p(np.add.reduceat(marginals, starts))
+        total = np.add.reduceat(marginals, starts)
+        out[filled, 2] = np.log1p(total)
+        out[filled, 3] = np.log1p(100 * total / lengths[filled])
     return out
 
 
@@ -115,7 +126,7 @@ def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     if len(set(toxic.tolist())) < 2:
         share = float(toxic.mean()) if len(toxic) else 0.0
         logit = float(np.log((share * 0.98 + 0.01) / (0.99 - share * 0.98)))
-        return ToxicityModel({}, -9.0, (1.0, 1.0, 1.0, 1.0), (logit, 0.0, 0.0))
+        return ToxicityModel({}, -9.0, (1.0, 1.0, 1.0, 1.0), (logit, 0.0, 0.0, 0.0))
     word_numbers: dict[bytes, int] = {}
     texts = [np.array([word_numbers.setdefault(w, len(word_numbers)) for w in words_of(text)], np.int32)
              for text, _ in rows]
@@ -135,8 +146,7 @@ def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     tags[owner] = np.repeat(toxic, lengths)[owner]
     names = {k: feature for feature, k in numbers.items() if column[k] >= 0}
 
-    spans = np.concatenate([np.r_[np.full(n // TRAIN_SPAN, TRAIN_SPAN), n % TRAIN_SPAN] for n in lengths])
-    spans = spans[spans > 0]
+    spans = chains(lengths)
     weights, links, bias = np.zeros(len(telling)), np.zeros(4), -3.0
     speed = np.full(len(telling) + 5, 1e-8)
     inner = np.ones(len(tags), bool)
@@ -161,10 +171,10 @@ def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
                           tuple(np.exp(links).tolist()), ())
     odds = np.exp(np.clip(bias + np.bincount(owner, weights[which], len(tags)), -30, 30))
     x = statistics(marginals_from(odds, lengths, model.links), lengths)
-    curve = np.zeros(3)
+    curve = np.zeros(4)
     for _ in range(25):  # Newton's method, with a small penalty
         p = 1 / (1 + np.exp(-x @ curve))
-        spread = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(3)
+        spread = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(4)
         curve = curve + np.linalg.solve(spread, x.T @ (toxic - p) - 0.1 * curve)
     return ToxicityModel(model.weights, model.bias, model.links, tuple(curve.tolist()))
 
@@ -193,6 +203,13 @@ def score_batch(texts: list[list[bytes]], model: ToxicityModel, known: dict[byte
     return 1 / (1 + np.exp(-x @ np.array(model.curve))), x[:, 1], marginals, lengths
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``TEXTS_AT_ONCE`` rows, so that few texts are held as words at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, predicted, spans`` for each row of ``docs``, from its whole text.
 
@@ -202,23 +219,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
-        for batch in batches:
-            texts = [words_of(text.as_py()) for text in batch.column("text")]
-            score, highest, marginals, lengths = score_batch(texts, model, known)
-            ends = np.cumsum(lengths)
+        for part in in_parts(batches):
+            texts = part.column("text").to_pylist()
+            score, highest, marginals, lengths = score_batch([words_of(text) for text in texts], model, known)
             spans = []
-            for row, (end, length) in enumerate(zip(ends, lengths, strict=True)):
+            for text, top, end, length in zip(texts, highest, np.cumsum(lengths), lengths, strict=True):
                 found = []
-                if highest[row] > 0.5:
+                if top > 0.5:
                     marked = marginals[end - length:end] > 0.5
-                    for k, word in enumerate(_WORD.finditer(batch.column("text")[row].as_py())):
+                    for k, word in enumerate(_WORD.finditer(text)):
                         if marked[k] and k and marked[k - 1]:
                             found[-1][1] = word.end()
                         elif marked[k]:
                             found.append([word.start(), word.end()])
                 spans.append(",".join(f"{a}:{b}" for a, b in found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
+                [part.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)),
                  pa.array(spans, pa.string())], names=["doc_id", "score", "predicted", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -229,9 +245,9 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` that score under one half, with all their columns."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
-        for batch in batches:
-            score = score_batch([words_of(text.as_py()) for text in batch.column("text")], model, known)[0]
-            yield batch.filter(pa.array(score < 0.5))
+        for part in in_parts(batches):
+            score = score_batch([words_of(text.as_py()) for text in part.column("text")], model, known)[0]
+            yield part.filter(pa.array(score < 0.5))
 
     return docs.mapInArrow(kept, docs.schema)
 
