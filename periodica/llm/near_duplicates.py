@@ -48,8 +48,9 @@ _BITS = 1 << 16         # shingles compared at a time, as packed bits
 def registers_of(shingles: np.ndarray) -> np.ndarray:
     """The sketch of a non-empty set of hashed shingles; sketches merge by maximum."""
     least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 4096):
-        part = shingles[start:start + 4096, None] * _FACTORS + _SHIFTS
+    for start in range(0, len(shingles), 256):      # few enough to stay in the processor's cache
+        part = shingles[start:start + 256, None] * _FACTORS
+        part += _SHIFTS
         np.minimum(least, part.min(axis=0), out=least)
     exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64 * (1 - 1e-16)) / RATE
     levels = np.floor(1 - np.log(np.maximum(exponential, 1e-300)) / np.log(BASE))
