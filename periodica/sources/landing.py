@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodica.operators.sieve import sieve
 from periodica.session import cut_lineage
 
 ARCHIVE_COLUMNS = ["snapshot_id", "source", "request_name", "dataset", "path", "params",
@@ -44,11 +45,17 @@ def raw_landing(raw: DataFrame, path: str | None = None) -> DataFrame:
 
     ``path`` keeps one endpoint only; a file name fixes its request and so its path, so
     filtering before the per-file choice is exact and keeps other replies off the shuffle.
+    File names landed more than once are found from narrow columns first; only their replies
+    are shuffled, and all others pass through. ``raw`` is read three times, so it should be a
+    stored table.
     """
-    kept = raw.where(succeeded(raw))
     if path is not None:
-        kept = kept.where(F.col("path") == path)
-    return latest_per_source(kept.select(*ARCHIVE_COLUMNS))
+        raw = raw.where(F.col("path") == path)
+    repeated = (raw.where((F.col("status") == 200) & F.col("error").isNull())
+                .groupBy("source").count().where("count > 1").select("source"))
+    kept = raw.where(succeeded(raw)).select(*ARCHIVE_COLUMNS)
+    return sieve(kept, repeated, "source", "left_anti").unionByName(
+        latest_per_source(sieve(kept, repeated, "source")))
 
 
 def land_raw(responses: DataFrame, table_name: str) -> None:

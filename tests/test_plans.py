@@ -8,6 +8,7 @@ from periodica.plans import analysis_job as analysis
 from periodica.plans import clean_job as clean
 from periodica.plans import monitor_job as monitor
 from periodica.operators.records import dedup
+from periodica.operators.sieve import sieve
 from periodica.sources.landing import raw_landing
 from periodica.sources.tables import SourceTables
 from tests.frames import data_dir
@@ -61,3 +62,28 @@ def test_registry_join_is_broadcast_when_small(spark):
     scanned = clean.scan_replies(spark, data_dir("sf0.001"))
     text = plan_text(scanned)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_replies_landed_once_are_not_shuffled(spark):
+    """The branch of file names landed once has neither a window nor a shuffled join."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        archive = raw_landing(SourceTables(spark, data_dir("sf0.001")).raw_snapshots)
+        lines = archive._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    union = next(k for k, line in enumerate(lines) if line.lstrip(" +-:").startswith("Union"))
+    depth = lines[union].index("Union")
+    once = [line for line in lines[union + 1:] if line[depth:depth + 1] == ":"]
+    assert any("BroadcastHashJoin" in line for line in once)
+    assert not any("Window" in line or "SortMergeJoin" in line for line in once)
+
+
+def test_sieve_splits_by_keys(spark):
+    rows = spark.range(-20_000, 20_000).union(spark.sql("SELECT CAST(NULL AS long)"))
+    wanted = spark.range(-300, 300).union(spark.sql("SELECT CAST(NULL AS long)"))
+    passed = {row["id"] for row in sieve(rows, wanted, "id").collect()}
+    others = {row["id"] for row in sieve(rows, wanted, "id", "left_anti").collect()}
+    assert {None, *range(-300, 300)} <= passed and len(passed) < 611
+    assert not passed & others and len(passed) + len(others) == 40_001
+    assert sieve(rows, wanted.limit(0), "id").count() == 0
