@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from periodica.llm.components import connected_components
 from periodica.llm.words import scramble, shingle_hashes, words_of
+from periodica.operators.sieve import sieve
 from periodica.session import cut_lineage
 
 LINK_PERCENT = 85       # least share of the union, in percent, that links two documents
@@ -37,8 +38,6 @@ RATE = 20.0             # rate of the exponential law behind the levels
 TOP_LEVEL = 255         # levels are cut off at 0 and here
 PASS_OVER_BELOW = 0.71  # 4.5 standard errors of the estimate under the link threshold
 BLOCK = 512             # classes in a block of a large bucket or candidate group
-SIEVE_BITS = 1 << 26    # bits of the sieve that candidate texts pass before they are shuffled
-_PART_BITS = 1 << 15    # bits in one value of ``bitmap_construct_agg``
 
 _SEEDS = np.random.default_rng(20_240).integers(1, 2**63, (2, REGISTERS), dtype=np.uint64)
 _FACTORS, _SHIFTS = _SEEDS[0] * np.uint64(2) + np.uint64(1), _SEEDS[1]
@@ -186,25 +185,6 @@ def _in_cells(rows: DataFrame, group: str, size: str) -> DataFrame:
     return dealt.drop("_own", group, size).repartition("cell").sortWithinPartitions("cell")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` may be a ``node`` of ``wanted``: all that are, and few others.
-
-    The hashed ids of ``wanted`` set bits in a bitmap of ``SIEVE_BITS``. It takes 8 MB at most
-    however many ids there are, so it is broadcast and ``rows`` are not shuffled.
-    """
-    def slot(doc_id: str):
-        return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(SIEVE_BITS))
-
-    bitmaps = (wanted.select(slot("node").alias("slot"))
-               .groupBy(F.floor(F.col("slot") / _PART_BITS).alias("_part"))
-               .agg(F.bitmap_construct_agg(F.col("slot") % _PART_BITS).alias("_bits")))
-    place = slot("doc_id") % _PART_BITS
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10)
-    found = F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1
-    return rows.join(F.broadcast(bitmaps), (F.floor(slot("doc_id") / _PART_BITS) == F.col("_part")) & found,
-                     "left_semi")
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
@@ -230,12 +210,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         ids, rows.column("n_shingles").to_numpy(), rows.column("registers").to_pylist())),
         "a long, b long")
 
-    families = connected_components(likely)
+    families = connected_components(likely).withColumnRenamed("node", "doc_id")
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
     compared = _in_cells(
-        families.join(sizes, "component").withColumnRenamed("node", "doc_id")
-        .join(sieve(texts, families), "doc_id"),
+        families.join(sizes, "component").join(sieve(texts, families, "doc_id"), "doc_id"),
         "component", "size")
     confirmed = compared.mapInArrow(_links_within(lambda ids, rows: linked_texts(
         ids, rows.column("text").to_pylist())), "a long, b long")

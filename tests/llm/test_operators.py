@@ -69,14 +69,6 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert row["kept"] == (row["doc_id"] is None or row["doc_id"] == row["component_id"])
 
 
-def test_sieve_passes_all_wanted_and_few_others(spark):
-    docs = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id").union(spark.sql("SELECT CAST(NULL AS long)"))
-    wanted = spark.range(-300, 300).withColumnRenamed("id", "node")
-    passed = {row["doc_id"] for row in near_duplicates.sieve(docs, wanted).collect()}
-    assert set(range(-300, 300)) <= passed and len(passed) < 610
-    assert near_duplicates.sieve(docs, wanted.limit(0)).count() == 0
-
-
 def test_packing_places_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
