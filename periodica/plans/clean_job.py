@@ -146,9 +146,9 @@ def _stages(spark: SparkSession, data_dir: str, keep: str = "first") -> CleanSta
 def archive_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the successful replies into the archive table, partitioned by fetch day and
     dataset, and return the archive as the clean job sees it (one reply per file name)."""
-    archive = _stages(spark, data_dir).archive
-    land_raw(archive, table_name(spark, ARCHIVE_TABLE))
-    return archive
+    stages = _stages(spark, data_dir)
+    land_raw(stages.tables.raw_snapshots, table_name(spark, ARCHIVE_TABLE))
+    return stages.archive
 
 
 def scan_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def payments_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole clean job: land, scan, clean, pivot, publish; returns W's coverage per entity."""
     stages = _stages(spark, data_dir)
-    land_raw(stages.archive, table_name(spark, ARCHIVE_TABLE))
+    land_raw(stages.tables.raw_snapshots, table_name(spark, ARCHIVE_TABLE))
     _, wide = publish(stages, spark)
     return R.coverage(wide)
 
