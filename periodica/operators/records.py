@@ -50,8 +50,11 @@ def detect_keys(located: DataFrame) -> DataFrame:
         _first_key_containing(keys, "value").alias("value_key"))
 
 
-def project_metric(located: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each record's values under its series' period and value keys, as raw text."""
+def project_metric(located: DataFrame, keys: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each record's values under its series' period and value keys, as raw text.
+
+    ``extra`` names columns of ``located`` to carry along.
+    """
     with_keys = located.join(keys, "series_code", "left")
     flat = flatten_records(with_keys)
 
@@ -61,7 +64,7 @@ def project_metric(located: DataFrame, keys: DataFrame) -> DataFrame:
 
     return flat.select(
         "series_code", "entity_code", "metric", "source", "pos",
-        field("period_key").alias("period_raw"), field("value_key").alias("value_raw"))
+        field("period_key").alias("period_raw"), field("value_key").alias("value_raw"), *extra)
 
 
 def parse_records(projected: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodica.operators import analytics as A
+from periodica.operators import findings
 from periodica.operators import forecast as FC
 from periodica.operators import regional as G
 from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_run, clean_stages
@@ -188,6 +189,11 @@ def stored_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(yearly_report(wide))
 
 
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporter: the fall of cheques, mobile's lead and the change of average payments."""
+    return findings.findings_report(_wide(spark, data_dir), CH)
+
+
 def crossover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For reporters whose mobile value never led: the month the trends say it will."""
     return FC.crossover_forecast(_wide(spark, data_dir), CH)

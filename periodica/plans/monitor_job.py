@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from periodica.operators import catalogue as C
+from periodica.operators import history as H
 from periodica.operators import monitoring as M
+from periodica.operators import records as R
 from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
 from periodica.sources.scan import orphan_snapshots as _orphans
 from periodica.sources.landing import raw_landing
@@ -65,6 +67,18 @@ def revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.revision_log(_stages(spark, data_dir).valid)
 
 
+def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published value with the fetch days on which it was current."""
+    stages = _stages(spark, data_dir)
+    projected = R.project_metric(stages.located, stages.keys, extra=("fetched_at",))
+    return H.value_history(R.valid_records(R.parse_records(projected)))
+
+
+def revision_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric and fetch month, how far revisions moved from the first published value."""
+    return H.revision_size(value_history(spark, data_dir))
+
+
 def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: last successful fetch, files, latest month reached."""
     stages = _stages(spark, data_dir)
@@ -199,6 +213,41 @@ SELECT entity_code, metric, period,
 FROM valid GROUP BY entity_code, metric, period HAVING count(DISTINCT value) >= 2
 """)
 
+VALUE_PERIODS_SQL = """
+, daily AS (
+    SELECT v.entity_code, v.metric, v.period, l.fetched_at,
+           arg_min(v.value, (v.source, v.pos)) AS value
+    FROM valid v JOIN located l ON v.source = l.source
+    GROUP BY v.entity_code, v.metric, v.period, l.fetched_at
+), compared AS (
+    SELECT *, lag(value) OVER (PARTITION BY entity_code, metric, period ORDER BY fetched_at) AS before
+    FROM daily
+), history AS (
+    SELECT entity_code, metric, period, value, fetched_at AS known_from,
+           lead(fetched_at) OVER (PARTITION BY entity_code, metric, period
+                                  ORDER BY fetched_at) AS known_to
+    FROM compared WHERE before IS DISTINCT FROM value
+)
+"""
+
+VALUE_HISTORY_SQL = after_clean_chain(VALUE_PERIODS_SQL + "SELECT * FROM history")
+
+REVISION_SIZES_SQL = after_clean_chain(VALUE_PERIODS_SQL + """
+, firsts AS (
+    SELECT entity_code, metric, period, min(known_from) AS known_from,
+           arg_min(value, known_from) AS first_value
+    FROM history GROUP BY entity_code, metric, period
+)
+SELECT h.metric, CAST(date_trunc('month', h.known_from) AS DATE) AS fetch_month,
+       count(*) AS n_revisions,
+       avg(abs(h.value - f.first_value) / nullif(abs(f.first_value), 0)) AS mean_size,
+       max(abs(h.value - f.first_value) / nullif(abs(f.first_value), 0)) AS max_size
+FROM history h JOIN firsts f
+  ON h.entity_code = f.entity_code AND h.metric = f.metric AND h.period = f.period
+WHERE h.known_from > f.known_from
+GROUP BY ALL
+""")
+
 SERIES_FRESHNESS_SQL = after_clean_chain("""
 SELECT l.series_code, max(l.fetched_at) AS last_fetched, count(DISTINCT l.source) AS n_sources,
        any_value(k.last_period) AS last_period

@@ -51,13 +51,19 @@ Transport = Callable[[dict, float], tuple[int, str]]
 
 
 def http_transport(base_url: str, key_variable: str = "PERIODICA_API_KEY") -> Transport:
-    """A transport doing a real GET with the bare key in the ``Authorization`` header."""
+    """A transport doing a real GET with the bare key in the ``Authorization`` header.
+
+    Without a key no request is sent: the first one raises ``ValueError``, which ends the run.
+    """
 
     def get(request: dict, timeout: float) -> tuple[int, str]:
+        key = os.environ.get(key_variable)
+        if not key:
+            raise ValueError(f"set {key_variable} to the API key of the statistics service")
         query = urllib.parse.urlencode(request.get("params") or {})
         url = f"{base_url}{request['path']}" + (f"?{query}" if query else "")
         headers = {"Accept": "application/json",
-                   "Authorization": os.environ.get(key_variable, "")}
+                   "Authorization": key}
         try:
             with urllib.request.urlopen(urllib.request.Request(url, headers=headers),
                                         timeout=timeout) as reply:
