@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -85,12 +86,9 @@ def contexts(classes: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.nda
 
 def summed(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Sums of ``rows`` by class."""
-    out = np.zeros((CLASSES, rows.shape[1]), np.float32)
-    order = np.argsort(at, kind="stable")
-    sorted_at = at[order]
-    first = np.flatnonzero(np.r_[True, sorted_at[1:] != sorted_at[:-1]])
-    out[sorted_at[first]] = np.add.reduceat(rows[order], first)
-    return out
+    width = rows.shape[1]
+    cells = at.astype(np.int64)[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), CLASSES * width).reshape(CLASSES, width).astype(np.float32)
 
 
 class Trainer:
@@ -119,7 +117,7 @@ class Trainer:
         push = 1 / (1 + np.exp(-np.clip(others, -30, 30)))
         to_hidden = pull[:, None] * target - push @ v.output[wrong]
         to_output = summed(np.c_[pull[:, None] * hidden, pull], right)
-        np.subtract.at(to_output, wrong, np.c_[push.T @ hidden, push.sum(axis=0)])
+        to_output -= summed(np.c_[push.T @ hidden, push.sum(axis=0)], wrong)
         slopes = [summed(to_hidden, before), summed(to_hidden, earlier), to_output[:, :-1], to_output[:, -1]]
         for part, speed, slope in zip(v.parts(), self.speed, slopes, strict=True):
             slope = slope / len(right)
@@ -129,16 +127,31 @@ class Trainer:
 
 @dataclass
 class LanguageModel:
-    counts: dict[bytes, int]        # of the most frequent words
-    classes: dict[bytes, int]       # of words with a class of their own
+    places: dict[bytes, int]        # of the most frequent words in the next two arrays
+    counts: np.ndarray              # ends with 0, for all other words
+    classes: np.ndarray
     members: np.ndarray             # for each class: log10 of its words + distinct words + 1; 0 if one word's own
     n_tokens: int
     n_distinct: int
     vectors: Vectors | None = None
 
-    def classes_of(self, tokens: list[bytes]) -> np.ndarray:
-        find = self.classes.get
-        return np.array([k if (k := find(t)) is not None else shared_class(t) for t in tokens], np.int16)
+    @staticmethod
+    def of(carried: list[tuple[bytes, int]], n_tokens: int, n_distinct: int) -> LanguageModel:
+        """An untrained model; the first ``OWN_CLASSES`` of ``carried`` get classes of their own."""
+        classes = [k if k < OWN_CLASSES else shared_class(token) for k, (token, _) in enumerate(carried)]
+        return LanguageModel({token: k for k, (token, _) in enumerate(carried)},
+                             np.array([*(n for _, n in carried), 0]), np.array([*classes, 0], np.int16),
+                             np.zeros(CLASSES), n_tokens, n_distinct)
+
+    def places_of(self, tokens: list[bytes]) -> np.ndarray:
+        """Each token's place in ``counts``; -1, the last one, for words that are not carried."""
+        return np.fromiter(map(self.places.get, tokens, repeat(-1)), np.int32, len(tokens))
+
+    def classes_of(self, tokens: list[bytes], places: np.ndarray) -> np.ndarray:
+        classes = self.classes[places]
+        others = np.flatnonzero(places < 0)
+        classes[others] = [shared_class(tokens[k]) for k in others.tolist()]
+        return classes
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -179,14 +192,16 @@ def frequent_words(counts: DataFrame) -> DataFrame:
 
 
 def _seen(batches: Iterator[pa.RecordBatch], model: LanguageModel):
-    """Classes, contexts and lengths of the texts, in parts of a bounded number of texts."""
-    end = model.classes[END]
+    """Tokens, places, lengths, classes and contexts, in parts of a bounded number of texts."""
+    end = model.places[END]
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
             texts = [tokens_of(text.as_py()) for text in batch.column("text").slice(start, 512)]
             lengths = np.array([len(tokens) for tokens in texts])
-            classes = model.classes_of([token for tokens in texts for token in tokens])
-            yield texts, lengths, classes, *contexts(classes, lengths, end)
+            tokens = list(chain.from_iterable(texts))
+            places = model.places_of(tokens)
+            classes = model.classes_of(tokens, places)
+            yield tokens, places, lengths, classes, *contexts(classes, lengths, end)
 
 
 def train_model(docs: DataFrame, counts: DataFrame) -> LanguageModel | None:
@@ -197,7 +212,7 @@ def train_model(docs: DataFrame, counts: DataFrame) -> LanguageModel | None:
     carried = [(bytes(row["token"]), row["n"]) for row in frequent_words(counts).collect()]
     carried.sort(key=lambda pair: (pair[0] != END, -pair[1], pair[0]))
     own = {token: k for k, (token, _) in enumerate(carried[:OWN_CLASSES])}
-    model = LanguageModel(dict(carried), own, np.zeros(CLASSES), totals[0], totals[1])
+    model = LanguageModel.of(carried, totals[0], totals[1])
 
     def shared(tokens: pd.Series) -> pd.Series:
         return pd.Series([own.get(t, -1) if t in own else shared_class(t) for t in map(bytes, tokens)], dtype="int32")
@@ -218,13 +233,13 @@ def train_model(docs: DataFrame, counts: DataFrame) -> LanguageModel | None:
               .orderBy("h").limit(START_TEXTS).collect()]
     trainer = Trainer(first, noise, 1)
     for _ in range(START_PASSES):
-        for _, _, *seen in _seen([pa.RecordBatch.from_arrays([pa.array(sample, pa.string())], names=["text"])], model):
+        for _, _, _, *seen in _seen([pa.RecordBatch.from_arrays([pa.array(sample, pa.string())], names=["text"])], model):
             trainer.train(*seen)
     started = trainer.vectors
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local, n = Trainer(started, noise, 2), 0
-        for _, lengths, *seen in _seen(batches, model):
+        for _, _, lengths, *seen in _seen(batches, model):
             local.train(*seen)
             n += int(lengths.sum())
         if n:
@@ -277,22 +292,22 @@ def score_texts(docs: DataFrame, model: LanguageModel | None, counts: DataFrame)
                            F.lit(0).cast("long").alias("train_tokens"), F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_all, find = np.log10(model.n_tokens + model.n_distinct + 1), model.counts.get
+        log_all, log_counts = np.log10(model.n_tokens + model.n_distinct + 1), np.log10(model.counts + 1)
         for batch in batches:
             sizes, known, base, score, rest = [], [], [], [], []
-            for texts, lengths, classes, before, earlier in _seen([batch], model):
-                seen = np.array([find(token, 0) for tokens in texts for token in tokens], float)
-                log_count = np.log10(seen + 1)
+            for tokens, places, lengths, classes, before, earlier in _seen([batch], model):
+                log_count = log_counts[places]
                 starts = np.cumsum(lengths) - lengths
                 by_class = class_log10(model.vectors, classes, before, earlier) - model.members[classes]
                 by_class += np.where(classes >= OWN_CLASSES, log_count, 0)
                 sizes += lengths.tolist()
-                known += np.add.reduceat(seen > 0, starts, dtype=np.int64).tolist()
+                known += np.add.reduceat(places >= 0, starts, dtype=np.int64).tolist()
                 base += (np.add.reduceat(log_count, starts) - lengths * log_all).tolist()
                 score += np.add.reduceat(by_class, starts).tolist()
-                missing = seen == 0
-                for tokens, start in zip(texts, starts, strict=True):
-                    rest.append([tokens[k] for k in np.flatnonzero(missing[start:start + len(tokens)])])
+                missing = np.flatnonzero(places < 0)
+                words = [tokens[k] for k in missing.tolist()]
+                ends = np.searchsorted(missing, starts + lengths).tolist()
+                rest += [words[start:end] for start, end in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, (sizes, known, base, score)), pa.array(rest, pa.list_(pa.binary()))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
