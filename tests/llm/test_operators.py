@@ -113,6 +113,21 @@ def test_compression_rules(spark):
     assert compression_rules.measure(text, zstandard.ZstdCompressor())[:4] == (9, 25, 3, 1)
 
 
+def test_compression_limits_follow_the_corpus(spark):
+    def letters(seed):
+        picked = random.Random(seed)
+        return " ".join("".join(picked.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=6)) for _ in range(400))
+
+    # Made up for the test: common texts, texts that say a fifth of their words twice, and random letters.
+    rows = [*((k, prose(k, 500)) for k in range(200)),
+            *((300 + k, prose(300 + k, 400) + " " + prose(300 + k, 100)) for k in range(5)),
+            *((400 + k, letters(k)) for k in range(5))]
+    got = {row["doc_id"]: row for row in compression_rules.compression_rules(table(spark, rows)).collect()}
+    odd = [row for doc, row in got.items() if doc >= 300]
+    assert not any(row["base_failed"] or row["kept"] for row in odd)
+    assert sum(got[k]["kept"] for k in range(200)) >= 195
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     def text(doc):
         words = prose(doc, 30).split()
