@@ -14,6 +14,7 @@ among pieces of equal length, counted in parallel over many shares of each lengt
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -37,22 +38,28 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 def encoder(ranks_path: str):
-    """The byte-level BPE tokenizer of a rank file; special tokens are ordinary text."""
+    """The byte-level BPE tokenizer of a rank file.
+
+    The ``.json`` file of the same name beside it lists the added tokens, such as
+    ``<|endoftext|>``; each has one id wherever a text spells it out.
+    """
     import base64
 
     import tiktoken
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _pieces(ranks_path: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_path).encode_ordinary
+        tokenizer = encoder(ranks_path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")
+                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
@@ -199,8 +206,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TO
 
     Null and empty texts are one end token. Repeated rows are packed each for itself, also
     when their ``doc_id`` is null. ``ids_crc32`` is the checksum of the piece's token ids as
-    little-endian 32-bit numbers. Other columns are ignored. ``ranks_path`` must be readable
-    on every executor.
+    little-endian 32-bit numbers. Other columns are ignored. ``ranks_path`` and the ``.json``
+    file beside it must be readable on every executor.
     """
     pieces = cut_lineage(docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").mapInArrow(
         _pieces(ranks_path, capacity),

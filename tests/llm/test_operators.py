@@ -72,7 +72,9 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
 def test_packing_places_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = [*ODD, *((k, prose(k, k * 3)) for k in range(10, 60))]
+    # Made up for the test: texts that spell out a special token.
+    special = [(60, "one <|endoftext|> two  <|endoftext|><|endoftext|>\n"), (61, "<|endoftext|"), (62, "<|endoftext|>")]
+    rows = [*ODD, *special, *((k, prose(k, k * 3)) for k in range(10, 60))]
     got = packing.pack_documents(table(spark, rows), ranks, capacity=256).collect()
     texts, pieces = dict(rows), {}
     for row in got:
