@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from periodica.llm import mixing, near_duplicates, packing, personal_data, toxicity
 from periodica.session import checkpoint_dir
 
+COPY_PERCENT = 80       # share of common shingles, in percent, from which on a document is a copy
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model of the labelled documents does not reject.
@@ -27,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, COPY_PERCENT)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

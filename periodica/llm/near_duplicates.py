@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, found with SetSketch registers.
 
 A document is the set of its distinct five-word shingles. Two documents are linked when
-their sets share at least 85 % of their union, and linked documents form groups.
+their sets share a given part of their union (85 % unless stated), and linked documents
+form groups.
 
 1. Each set is sketched into registers: minima of hashed shingles, held as exponentially
    spaced truncated levels. Documents with equal sets become one class at once.
@@ -31,12 +32,12 @@ from periodica.operators.sieve import sieve
 from periodica.session import cut_lineage
 
 LINK_PERCENT = 85       # least share of the union, in percent, that links two documents
-BANDS, BAND_SIZE = 24, 6
-REGISTERS = BANDS * BAND_SIZE
+REGISTERS = 144
 BASE = 1.2              # ratio of neighbouring register levels
 RATE = 20.0             # rate of the exponential law behind the levels
 TOP_LEVEL = 255         # levels are cut off at 0 and here
-PASS_OVER_BELOW = 0.71  # 4.5 standard errors of the estimate under the link threshold
+MISSED = 5e-6           # accepted chance that two documents at the threshold share no band
+PASS_OVER_ERRORS = 4.7  # standard errors under the threshold from which on pairs are passed over
 BLOCK = 512             # classes in a block of a large bucket or candidate group
 
 _SEEDS = np.random.default_rng(20_240).integers(1, 2**63, (2, REGISTERS), dtype=np.uint64)
@@ -56,7 +57,20 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return np.clip(levels, 0, TOP_LEVEL).astype(np.uint8)
 
 
-def likely_similar(above, below, size_a, size_b, least: float = PASS_OVER_BELOW):
+def pass_over_below(link_percent: int) -> float:
+    """Estimated similarity under which two documents are not compared."""
+    link = link_percent / 100
+    return link - PASS_OVER_ERRORS * (link * (1 - link) / REGISTERS) ** 0.5
+
+
+def band_size(link_percent: int) -> int:
+    """The most registers a band can have for pairs at the threshold to share one nearly surely."""
+    differ = -2 * np.log1p(-(1 - link_percent / 100) / 2 * (BASE - 1) / BASE) / np.log(BASE)
+    sizes = range(REGISTERS, 1, -1)
+    return next((n for n in sizes if (1 - (1 - differ) ** n) ** (REGISTERS // n) <= MISSED), 1)
+
+
+def likely_similar(above, below, size_a, size_b, least: float):
     """Whether the most likely Jaccard similarity is ``least`` or more.
 
     ``above`` and ``below`` count the registers in which the first sketch is larger and
@@ -92,18 +106,18 @@ def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def similar_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+def similar_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], least: float) -> np.ndarray:
     levels = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), REGISTERS)
     near = np.zeros((len(ids), len(ids)), bool)
     for k in range(len(ids) - 1):
         above = (levels[k] > levels[k + 1:]).sum(axis=1)
         below = (levels[k] < levels[k + 1:]).sum(axis=1)
-        near[k, k + 1:] = likely_similar(above, below, sizes[k], sizes[k + 1:])
+        near[k, k + 1:] = likely_similar(above, below, sizes[k], sizes[k + 1:], least)
     return near | near.T
 
 
-def linked_texts(ids: np.ndarray, texts: list[str]) -> np.ndarray:
-    """Which texts share ``LINK_PERCENT`` of their shingles, counted exactly."""
+def linked_texts(ids: np.ndarray, texts: list[str], link_percent: int) -> np.ndarray:
+    """Which texts share ``link_percent`` of their shingles, counted exactly."""
     sets = [shingle_hashes(words_of(text)) for text in texts]
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -122,7 +136,7 @@ def linked_texts(ids: np.ndarray, texts: list[str]) -> np.ndarray:
         for k in range(len(sets) - 1):
             common[k, k + 1:] += np.bitwise_count(packed[k] & packed[k + 1:]).sum(axis=1, dtype=np.int64)
     union = sizes[:, None] + sizes - common
-    near = np.triu((100 * common >= LINK_PERCENT * union) & (common > 0), 1)
+    near = np.triu((100 * common >= link_percent * union) & (common > 0), 1)
     return near | near.T
 
 
@@ -185,9 +199,11 @@ def _in_cells(rows: DataFrame, group: str, size: str) -> DataFrame:
     return dealt.drop("_own", group, size).repartition("cell").sortWithinPartitions("cell")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
+    Documents that share ``link_percent`` of their shingles or more are linked.
+
     ``component_id`` is the smallest ``doc_id`` that links reach, and ``kept`` marks that
     document. Null and blank texts have no shingles and are linked with nothing. Rows that
     share a ``doc_id`` count as one document. A row without ``doc_id`` joins no group: its
@@ -201,13 +217,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("class_id"), F.any_value("registers").alias("registers")))
     members = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "registers")
 
-    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
-        k, F.substring("registers", k * BAND_SIZE + 1, F.lit(BAND_SIZE))))
+    size, least = band_size(link_percent), pass_over_below(link_percent)
+    band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)), lambda k: F.xxhash64(
+        k, F.substring("registers", k * size + 1, F.lit(size))))
     banded = members.select("doc_id", F.explode(band).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     candidates = _in_cells(banded.join(buckets, "bucket").join(members, "doc_id"), "bucket", "size")
     likely = candidates.mapInArrow(_links_within(lambda ids, rows: similar_sketches(
-        ids, rows.column("n_shingles").to_numpy(), rows.column("registers").to_pylist())),
+        ids, rows.column("n_shingles").to_numpy(), rows.column("registers").to_pylist(), least)),
         "a long, b long")
 
     families = connected_components(likely).withColumnRenamed("node", "doc_id")
@@ -217,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         families.join(sizes, "component").join(sieve(texts, families, "doc_id"), "doc_id"),
         "component", "size")
     confirmed = compared.mapInArrow(_links_within(lambda ids, rows: linked_texts(
-        ids, rows.column("text").to_pylist())), "a long, b long")
+        ids, rows.column("text").to_pylist(), link_percent)), "a long, b long")
 
     groups = connected_components(confirmed).withColumnRenamed("node", "class_id")
     found = classes.select(*prints, "class_id").join(groups, "class_id", "left").select(
@@ -228,12 +245,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, with all columns.
 
     Of rows that share a ``doc_id`` all stay or go together.
     """
-    dropped = (near_duplicate_groups(docs).where("NOT kept")
+    dropped = (near_duplicate_groups(docs, link_percent).where("NOT kept")
                .select(F.col("doc_id").alias("_dropped")).distinct())
     return docs.join(dropped, docs["doc_id"].cast("long") == F.col("_dropped"), "left_anti")
 

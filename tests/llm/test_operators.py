@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from periodica.llm import (components, compression_rules, language, language_model, mixing, near_duplicates, packing,
                            personal_data, toxicity, url_filter, vector_search)
 
@@ -41,7 +42,8 @@ def test_components_of_chains_and_hubs(spark):
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 160)}
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, percent):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # groups below are cut into blocks
     rows, picked = list(ODD), random.Random(3)
     for doc in range(10, 90):
@@ -49,7 +51,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         for _ in range(picked.randrange(4)):
             words[picked.randrange(120)] = "edit" + str(doc)
         rows.append((doc, " ".join(words).upper() if doc % 2 else "\n".join(words)))
-    got = near_duplicates.near_duplicate_groups(table(spark, rows)).collect()
+    got = near_duplicates.near_duplicate_groups(table(spark, rows), percent).collect()
     assert len(got) == len(rows)
     sets = {}
     for doc, text in rows:
@@ -59,7 +61,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     for _ in range(len(group)):
         for a in group:
             for b in group:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
         if all(group[group[a]] == group[a] for a in group):
             break
@@ -69,6 +71,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert row["kept"] == (row["doc_id"] is None or row["doc_id"] == row["component_id"])
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = prose(1, 120).split()
+    edited = [*words[:40], "one", *words[41:80], "two", *words[81:]]  # 106 of 126 shingles in common
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(edited)), (3, prose(2, 120))])
+    assert {r["doc_id"] for r in corpus_pipeline.without_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_packing_places_every_token_once(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
