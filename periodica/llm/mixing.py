@@ -1,10 +1,10 @@
 """Mixing documents to target weights of sources, languages and topics.
 
 Words are counted for each cell of source, language and topic. Iterative proportional fitting
-rakes the cells until their sums meet the target share of every source, language and topic.
-A document is then kept with a probability in proportion to its cell's weight over the
-cell's words, scaled so that the mix has the wanted size. A hash of the document decides,
-so a run can be repeated.
+rakes the cells until their sums meet the target share of every source, language and topic,
+with the words that a cell has as its upper bound. Where the wanted size leaves no such mix,
+the largest that meets the targets is taken. A document is kept with the probability of its
+cell: words to take over words there. A hash of the document decides, so a run can be repeated.
 
 The number of cells is bounded: sources beyond the largest share a fixed number of groups.
 """
@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 MARGINS = ("source", "language", "topic")
 EVEN_OUT = 0.7          # default targets: shares of words to this power
-KEEP_WORDS = 0.7        # share of all words that the mix should have
+KEEP_WORDS = 0.7        # share of all words that the mix should have, as far as the targets allow
 NAMED_VALUES = 200      # largest values of a margin that stand for themselves
 OTHER_GROUPS = 20       # groups that further values of a margin are dealt into
-ROUNDS, TOLERANCE = 500, 1e-9
+ROUNDS, TOLERANCE = 500, 1e-3
+SEARCH_STEPS = 12       # halvings in the search for the largest mix
 
 # Passages that tell a topic; the first topic with one in the text counts.
 TOPICS = (
@@ -55,35 +56,47 @@ def default_targets(words: np.ndarray) -> np.ndarray:
     return even / even.sum()
 
 
-def rake(cells: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray:
-    """Scale ``cells`` until the shares of each margin's groups meet their targets.
+def rake(words: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray],
+         keep: float) -> tuple[np.ndarray, bool]:
+    """Words to take from each cell, and whether their shares meet the targets of all margins.
 
-    ``groups`` holds each cell's group number in every margin. Where no scaling can meet all
-    targets, the last round's weights are given.
+    ``groups`` holds each cell's group number in every margin. ``keep`` is the share of all
+    words to take; no cell gives more words than it has.
     """
-    weights = cells / cells.sum()
+    wanted = keep * words.sum()
+    open_ = keep * words
     for _ in range(ROUNDS):
-        before = weights
         for group, target in zip(groups, targets, strict=True):
-            sums = np.bincount(group, weights, len(target))
-            weights = weights * (target / np.maximum(sums, 1e-300))[group]
-        weights = weights / weights.sum()
-        if np.abs(weights - before).max() < TOLERANCE:
-            break
-    return weights
-
-
-def keeping_rates(weights: np.ndarray, words: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities in proportion to ``weights / words``, at most 1, that keep a share of words."""
-    ratio = weights / words
-    low, high = 0.0, 1 / ratio[ratio > 0].min()
-    for _ in range(200):
+            sums = np.bincount(group, np.minimum(open_, words), len(target))
+            open_ = np.minimum(open_ * (wanted * target / np.maximum(sums, 1e-300))[group], 1e12 * words)
+        taken = np.minimum(open_, words)
+        if all((np.abs(np.bincount(group, taken, len(target)) - wanted * target) <= TOLERANCE * wanted * target).all()
+               for group, target in zip(groups, targets, strict=True)):
+            return taken, True
+    return taken, False
+
+
+def largest_mix(words: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], keep: float) -> np.ndarray:
+    """Words to take from each cell: the share ``keep`` of all, or the most that meets the targets.
+
+    Small groups with high targets run out of words first, and then the whole mix is smaller.
+    Where no mix of any size can meet all targets, the nearest found for ``keep`` is given.
+    """
+    nearest, met = rake(words, groups, targets, keep)
+    if met:
+        return nearest
+    # No group can give more than all of its words.
+    high = min(keep, *((np.bincount(group, words, len(target))[target > 0] / target[target > 0]).min() / words.sum()
+                       for group, target in zip(groups, targets, strict=True)))
+    low, best = 0.0, None
+    for _ in range(SEARCH_STEPS):
         middle = (low + high) / 2
-        if (np.minimum(1, middle * ratio) * words).sum() < keep * words.sum():
-            low = middle
+        taken, met = rake(words, groups, targets, middle)
+        if met:
+            low, best = middle, taken
         else:
             high = middle
-    return np.minimum(1, high * ratio)
+    return nearest if best is None else best
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
@@ -122,8 +135,8 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
             share = np.where(open_, share * room / max(share[open_].sum(), 1e-300), given)
             groups.append(group)
             wanted.append(share / share.sum())
-        weights = rake(words, groups, wanted)
-        rates = keeping_rates(weights, words, keep)
+        taken = largest_mix(words, groups, wanted, keep)
+        weights, rates = taken / taken.sum(), taken / words
         rows = [(*cell[:3], float(w), float(p)) for cell, w, p in zip(cells, weights, rates, strict=True)]
     else:
         rows = []

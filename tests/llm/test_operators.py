@@ -238,6 +238,18 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_documents(table(spark, [])).count() == 0
 
 
+def test_default_mix_meets_every_margin(spark):
+    # Made up for the test: one source and the common topic hold nearly all words.
+    rows = [(k, prose(k, 40) + (" | " if k % 50 == 0 else ""), "fr" if k % 9 == 0 else "en",
+             f"small{k % 3}" if k % 20 < 3 else "hot", 0.0, 1) for k in range(900)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA)).cache()
+    for margin in ("_source", "_language", "_topic"):
+        sums = np.array([(r["had"], r["got"]) for r in mixed.groupBy(margin).agg(
+            F.sum("_words").alias("had"), F.sum(F.col("_words") * F.col("_probability")).alias("got")).collect()], float)
+        assert sums[:, 1] / sums[:, 1].sum() == pytest.approx(mixing.default_targets(sums[:, 0]), rel=0.01)
+    assert mixed.where("_probability > 1").isEmpty()
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
