@@ -4,9 +4,11 @@ Four kinds are certain by their form: e-mail addresses, IP addresses, card numbe
 right check digit and international phone numbers. Wide generators propose further spans,
 which may overlap: runs of digits and separators, and words around an at sign however
 written. Gradient-boosted trees judge a candidate by its format and by the characters beside
-it. They learn from the candidates that the exact patterns settle, counted over all texts
-by combination of features, so that their input is a small table whatever the corpus. A
-threshold calibrated for precision selects which of the open candidates are taken as well.
+it. They learn from the certain phone numbers and addresses of the corpus, rewritten as they
+stand without country code or at sign, against harmless numbers and words in the same places.
+Examples are counted by combination of features, so that they are a small table whatever the
+corpus. A threshold calibrated for precision on held-out examples selects which of the open
+candidates are taken as well.
 
 Everything on the texts runs as built-in column expressions. The trees become one, too.
 """
@@ -14,6 +16,8 @@ Everything on the texts runs as built-in column expressions. The trees become on
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from functools import reduce
 from operator import add
 
@@ -36,7 +40,13 @@ CANDIDATES = {
     "number": r"(?<![0-9])[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9]){6,40}+",
     "contact": r"(?<![^\s@\[(])[^\s@\[(]{1,64}+\s?(?:@|\[at\]|\(at\))\s?[^\s@]{3,64}+",
 }
-FEATURES = ("number", "digits", "spaces", "dots", "dashes", "plus", "before", "after")
+FEATURES = ("number", "digits", "spaces", "dots", "dashes", "plus", "parentheses", "host", "before", "after")
+HOST = r"(?:@|\[at\]|\(at\))\s?(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# Dates, amounts, article numbers and the like, which stand where phone numbers do.
+HARMLESS = ("2024-05-17", "2024-05-17 10", "17.05.2024", "17.05.2024 10", "2014-2026", "1234567", "1234567.89", "1 234 567",
+            "1.234.567", "12 345 678", "1 234 567 890", "1.234.567.890", "1234567890", "978-3-16-148410-0", "9783161484100")
+LETTER, DIGIT = 2, 3    # values of the features before and after
+HELD_OUT = 5            # one in so many examples sets the threshold
 ROUNDS, SHRINKAGE, LEAST_ROWS = 40, 0.3, 5
 PRECISION = 0.95        # wanted among the candidates above the threshold
 TAG = "[REDACTED]"
@@ -104,8 +114,46 @@ def features(text: Column, span: Column, kind: str) -> list[Column]:
 
     before = F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise("")
     after = F.substring(text, span["end"] + 1, F.lit(1))
+    host = value.rlike(HOST).cast("int") if kind == "contact" else F.lit(0)
     return [F.lit(int(kind == "number")), F.least(F.length(_digits(value)), F.lit(20)), count(" "), count("."),
-            count("-"), count("+"), beside(before), beside(after)]
+            count("-"), count("+"), count("("), host, beside(before), beside(after)]
+
+
+def number_features(value: str, before: int, after: int) -> tuple[int, ...]:
+    """What :func:`features` gives for a number."""
+    return (1, min(sum(map(str.isdigit, value)), 20), *(min(value.count(c), 4) for c in " .-+("), 0, before, after)
+
+
+def national_forms(phone: str) -> set[str]:
+    """An international phone number as written inside its country; none if its code is not set apart."""
+    national = re.sub(r"^\+[0-9]{1,3}[ .-]*(?=\()|^\+[0-9]{1,3}[ .-]+", "", phone)
+    if national.startswith("+"):
+        return set()
+    groups = re.findall("[0-9]+", national)
+    forms = {national} | ({mark.join(groups) for mark in " .-"} if len(groups) > 1 else set())
+    return {form for form in forms if sum(map(str.isdigit, form)) >= 7}
+
+
+def examples(x: tuple[int, ...], known: bool, phone: str) -> list[tuple[tuple[int, ...], bool]]:
+    """``(features, personal)`` of the examples that one candidate gives.
+
+    ``phone`` is the candidate if it is a certain phone number. An open candidate is an
+    example only where it is surely harmless: inside a word, too long, or without a host.
+    """
+    number, digits, *_, host, before, after = x
+    if not known:
+        harmless = digits > 15 or {before, after} & {LETTER, DIGIT} if number else not host
+        return [(x, False)] if harmless else []
+    if phone:
+        forms = national_forms(phone)
+        return ([(number_features(form, before, after), True) for form in forms]
+                + [(number_features(form, *sides), False) for form in forms for sides in ((LETTER, after), (before, LETTER))]
+                + [(number_features(form, before, after), False) for form in HARMLESS])
+    if not number and host:
+        spaced = [(*x[:2], min(x[2] + k, 4), *x[3:]) for k in range(3)]
+        return [(y, True) for y in spaced] + [
+            ((*y[:3], dots, *y[4:7], 0, before, after), False) for y in spaced for dots in (0, 1)]
+    return []
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
@@ -122,18 +170,23 @@ def with_spans(docs: DataFrame) -> DataFrame:
         return F.transform(found_spans(text, CANDIDATES[kind], hints[kind]), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"),
             F.exists("_settled", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("known"),
+            # The form of a certain phone number; its digits do not matter.
+            F.when(F.exists("_phone", lambda b: (b["start"] == s["start"]) & (b["end"] == s["end"])),
+                   F.regexp_replace(s["value"], "[0-9]", "0")).otherwise("").alias("phone"),
+            (F.pmod(F.xxhash64(s["value"], s["start"]), F.lit(HELD_OUT)) == 0).alias("held"),
             F.array(*(f.cast("int") for f in features(text, s, kind))).alias("x")))
 
     spans = spans.withColumn("_settled", settled)
     return spans.withColumn("_open", F.concat(judged("number"), judged("contact"))).drop("_settled")
 
 
-def boost(cells: list[tuple[tuple[int, ...], int, int]]) -> tuple[list[tuple], float]:
-    """Trees and threshold from ``(features, known, all)`` counts of each feature combination.
+def boost(cells: list[tuple[tuple[int, ...], int, int]],
+          held: list[tuple[tuple[int, ...], int, int]]) -> tuple[list[tuple], float]:
+    """Trees and threshold from ``(features, personal, all)`` counts of each feature combination.
 
     A tree is ``(feature, limit, below, above)`` with a leaf value or another tree on each
-    side; trees are two splits deep. The threshold is the least score at which the
-    candidates above it are known with the wanted ``PRECISION``.
+    side; trees are two splits deep. The threshold is the least score at which the held-out
+    examples of that score, and all above it, are personal with the wanted ``PRECISION``.
     """
     scores = [0.0] * len(cells)
 
@@ -165,10 +218,13 @@ def boost(cells: list[tuple[tuple[int, ...], int, int]]) -> tuple[list[tuple], f
         scores = [score + value_of(tree, cell[0]) for score, cell in zip(scores, cells, strict=True)]
     known = total = 0
     threshold = math.inf
-    for score, (_, k, n) in sorted(zip(scores, cells, strict=True), reverse=True):
-        known, total = known + k, total + n
-        if known >= PRECISION * total:
-            threshold = score
+    by_score: dict[float, Counter] = {}
+    for x, k, n in held:
+        by_score.setdefault(score_of(trees, x), Counter()).update(known=k, total=n)
+    for score, count in sorted(by_score.items(), reverse=True):
+        known, total = known + count["known"], total + count["total"]
+        if min(known / total, count["known"] / count["total"]) >= PRECISION:
+            threshold = score - 1e-9    # sums of the same leaves may differ in the last digit
     return trees, threshold
 
 
@@ -178,6 +234,10 @@ def value_of(tree, x) -> float:
     return tree
 
 
+def score_of(trees, x) -> float:
+    return sum(value_of(tree, x) for tree in trees)
+
+
 def _expression(tree, x: Column) -> Column:
     if not isinstance(tree, tuple):
         return F.lit(float(tree))
@@ -191,10 +251,15 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     the trees select. Null and empty texts have no spans, and repeated rows are treated each
     for itself. No column of ``docs`` may bear one of the added names.
     """
-    # Each feature has at most 21 values, so there are few combinations in any corpus.
+    # Each feature has at most 21 values and phone numbers have few forms, so there are few
+    # combinations in any corpus.
     rows = (docs.select("_open").where(F.size("_open") > 0).select(F.explode("_open").alias("c"))
-            .groupBy("c.x").agg(F.count_if("c.known").alias("known"), F.count("*").alias("n")).collect())
-    trees, threshold = boost(sorted((tuple(row["x"]), row["known"], row["n"]) for row in rows))
+            .groupBy("c.x", "c.known", "c.phone", "c.held").agg(F.count("*").alias("n")).collect())
+    counts: dict[bool, dict[tuple[int, ...], Counter]] = {False: {}, True: {}}
+    for row in rows:
+        for x, personal in examples(tuple(row["x"]), row["known"], row["phone"]):
+            counts[row["held"]].setdefault(x, Counter()).update(personal=row["n"] * personal, all=row["n"])
+    trees, threshold = boost(*(sorted((x, n["personal"], n["all"]) for x, n in counts[held].items()) for held in (False, True)))
 
     def selected(c):
         if not trees or math.isinf(threshold):

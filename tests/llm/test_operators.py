@@ -250,6 +250,17 @@ def test_default_mix_meets_every_margin(spark):
     assert mixed.where("_probability > 1").isEmpty()
 
 
+def test_national_phones_and_rewritten_addresses_are_found(spark):
+    # Made-up contact data: certain forms to learn from, then other forms and harmless numbers.
+    rows = [(k, f"{prose(k, 5)} +1 ({200 + k}) 555-0{100 + k} {prose(k, 3)} ann.b{k}@mail{k % 7}.example.org so") for k in range(150)]
+    personal = ["(202) 555-0147", "202-555-0147", "jane [at] example.org", "jane(at)example.org"]
+    harmless = ["2023-11-02", "1 250 000", "8675309123", "4111111111111112", "ab2025550147cd", "dinner @ noon", "hello @friend."]
+    rows += [(1000 + k, f"ask {value} now") for k, value in enumerate(personal + harmless)]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(table(spark, rows)).collect()}
+    for k, value in enumerate(personal + harmless):
+        assert clean[1000 + k] == f"ask {personal_data.TAG if value in personal else value} now"
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
