@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from periodica.llm import (components, compression_rules, language, language_model, mixing, near_duplicates, packing,
-                           personal_data, toxicity, url_filter, vector_search)
+from periodica.llm import (cells, components, compression_rules, language, language_model, mixing, near_duplicates,
+                           packing, personal_data, toxicity, url_filter, vector_search)
 
 WORDS = [a + b for a in ("ka", "mo", "ti", "re", "su") for b in ("n", "la", "ro", "st", "ve", "dim")]
 # Made up for the tests: nulls, blanks, a very long text, repeats, and a null id.
@@ -44,7 +44,7 @@ def test_components_of_chains_and_hubs(spark):
 
 @pytest.mark.parametrize("percent", [85, 80])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, percent):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # groups below are cut into blocks
+    monkeypatch.setattr(cells, "BLOCK", 8)  # groups below are cut into blocks
     rows, picked = list(ODD), random.Random(3)
     for doc in range(10, 90):
         words = prose(doc % 3, 120).split()
