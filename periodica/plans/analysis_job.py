@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodica.operators import analytics as A
-from periodica.operators import findings
+from periodica.operators import breakdown, findings, peers, phases, seasonality
 from periodica.operators import forecast as FC
 from periodica.operators import regional as G
 from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_run, clean_stages
@@ -194,6 +194,37 @@ def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.findings_report(_wide(spark, data_dir), CH)
 
 
+def payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly payments by region, kind of reporter and channel, with all subtotals."""
+    tables = SourceTables(spark, data_dir)
+    return breakdown.payment_cube(_stages(spark, data_dir).long, tables.metric_catalog, tables.reporters)
+
+
+def ticket_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why average payments changed: own averages, shifting volume, reporters joining or leaving."""
+    return breakdown.ticket_drivers(complete_years(spark, data_dir), CH)
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L with each series' trend, seasonal factors and seasonally adjusted values."""
+    return seasonality.seasonal_adjustment(_stages(spark, data_dir).long)
+
+
+def month_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of each series with an estimate from the other months and its bounds."""
+    return seasonality.month_estimates(_stages(spark, data_dir).long)
+
+
+def trend_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series changed its pace, and its yearly change in every phase."""
+    return phases.trend_phases(_stages(spark, data_dir).long)
+
+
+def similar_adopters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every reporter, the five whose mobile volume took the most similar course."""
+    return peers.similar_adopters(_stages(spark, data_dir).long, CH.volume(CH.challenger))
+
+
 def crossover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For reporters whose mobile value never led: the month the trends say it will."""
     return FC.crossover_forecast(_wide(spark, data_dir), CH)
@@ -451,3 +482,57 @@ FROM long l JOIN metric_catalog c ON l.metric = c.metric AND c.measure = 'value'
 LEFT JOIN reporters r USING (entity_code)
 GROUP BY r.kind, c.channel, year(l.period)
 """)
+
+PAYMENT_CUBE_SQL = after_clean_chain("""
+, facts AS (
+    SELECT CAST(year(l.period) AS INTEGER) AS yr, lower(trim(r.region)) AS region, r.kind, c.channel,
+           l.entity_code, c.measure, l.value * c.unit_factor AS amount
+    FROM long l JOIN metric_catalog c USING (metric) LEFT JOIN reporters r USING (entity_code)
+    WHERE l.entity_code <> 'natl'
+), cubed AS (
+    SELECT yr, grouping(region) = 1 AS all_regions, grouping(kind) = 1 AS all_kinds,
+           grouping(channel) = 1 AS all_channels, region, kind, channel,
+           sum(amount) FILTER (WHERE measure = 'value') AS total_baht,
+           sum(amount) FILTER (WHERE measure = 'volume') AS n_payments,
+           count(DISTINCT entity_code) AS n_entities
+    FROM facts GROUP BY yr, CUBE (region, kind, channel)
+)
+SELECT yr, all_regions, all_kinds, all_channels, region, kind, channel, total_baht, n_payments,
+       total_baht / nullif(n_payments, 0) AS avg_baht, n_entities
+FROM cubed
+""")
+
+TICKET_DRIVERS_SQL = after_clean_chain(ANNUAL_SQL + """
+, sides AS (
+    SELECT entity_code, yr, 'cheque' AS channel, cheque_volume AS vol, cheque_value AS val
+    FROM annual WHERE months_in_year = 12 AND entity_code <> 'natl'
+    UNION ALL
+    SELECT entity_code, yr, 'mobile', mobile_volume, mobile_value
+    FROM annual WHERE months_in_year = 12 AND entity_code <> 'natl'
+), parts AS (
+    SELECT channel, yr, entity_code, 1000000 * val / vol AS p,
+           vol / sum(vol) OVER (PARTITION BY channel, yr) AS s
+    FROM sides WHERE vol > 0 AND val IS NOT NULL
+), means AS (
+    SELECT channel, yr, sum(s * p) AS a FROM parts GROUP BY channel, yr
+), years AS (
+    SELECT n.channel, n.yr, b.a AS avg_before, n.a AS avg_now, (b.a + n.a) / 2 AS m
+    FROM means n JOIN means b ON b.channel = n.channel AND b.yr = n.yr - 1
+)
+SELECT channel, yr, avg_before, avg_now,
+       (SELECT coalesce(sum((n.p - b.p) * (b.s + n.s) / 2), 0) FROM parts n JOIN parts b
+          ON b.channel = n.channel AND b.yr = n.yr - 1 AND b.entity_code = n.entity_code
+        WHERE n.channel = y.channel AND n.yr = y.yr) AS own_change,
+       (SELECT coalesce(sum(((n.p + b.p) / 2 - y.m) * (n.s - b.s)), 0) FROM parts n JOIN parts b
+          ON b.channel = n.channel AND b.yr = n.yr - 1 AND b.entity_code = n.entity_code
+        WHERE n.channel = y.channel AND n.yr = y.yr) AS shift,
+       (SELECT coalesce(sum(n.s * (n.p - y.m)), 0) FROM parts n
+        WHERE n.channel = y.channel AND n.yr = y.yr AND NOT EXISTS (
+            SELECT 1 FROM parts b WHERE b.channel = n.channel AND b.yr = n.yr - 1
+                                    AND b.entity_code = n.entity_code))
+       - (SELECT coalesce(sum(b.s * (b.p - y.m)), 0) FROM parts b
+          WHERE b.channel = y.channel AND b.yr = y.yr - 1 AND NOT EXISTS (
+              SELECT 1 FROM parts n WHERE n.channel = b.channel AND n.yr = b.yr + 1
+                                      AND n.entity_code = b.entity_code)) AS join_leave
+FROM years y
+""")

@@ -9,6 +9,7 @@ from periodica.operators import history as H
 from periodica.operators import monitoring as M
 from periodica.operators import records as R
 from periodica.plans.clean_job import CleanStages, after_clean_chain, clean_stages
+from periodica.session import cut_lineage
 from periodica.sources.scan import orphan_snapshots as _orphans
 from periodica.sources.landing import raw_landing
 from periodica.sources.requests import CATALOGUE_PATH, SEARCH_PATH
@@ -74,6 +75,12 @@ def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.value_history(R.valid_records(R.parse_records(projected)))
 
 
+def findings_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reporter's crossover as it stood at the end of each month with new values."""
+    history = cut_lineage(value_history(spark, data_dir))
+    return H.findings_as_known(history, H.calendar_ends(history))
+
+
 def revision_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric and fetch month, how far revisions moved from the first published value."""
     return H.revision_size(value_history(spark, data_dir))
@@ -232,6 +239,27 @@ VALUE_PERIODS_SQL = """
 
 VALUE_HISTORY_SQL = after_clean_chain(VALUE_PERIODS_SQL + "SELECT * FROM history")
 
+FINDINGS_AS_KNOWN_SQL = after_clean_chain(VALUE_PERIODS_SQL + """
+, study AS (
+    SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(known_from)),
+                                                date_trunc('month', max(known_from)),
+                                                INTERVAL 1 MONTH)) AS DATE)) AS study_day
+    FROM history
+), known AS (
+    SELECT s.study_day, h.* FROM study s JOIN history h
+      ON h.known_from <= s.study_day AND (h.known_to IS NULL OR h.known_to > s.study_day)
+), months AS (
+    SELECT study_day, entity_code, period, count(*) AS n,
+           max(value) FILTER (WHERE metric = 'mobile_value')
+           > max(value) FILTER (WHERE metric = 'cheque_value') AS ahead
+    FROM known GROUP BY study_day, entity_code, period
+)
+SELECT study_day, entity_code, CAST(sum(n) AS BIGINT) AS n_values, max(period) AS last_month,
+       min(period) FILTER (WHERE ahead) AS crossover_month,
+       count(*) FILTER (WHERE ahead) AS n_lead_months
+FROM months GROUP BY study_day, entity_code
+""")
+
 REVISION_SIZES_SQL = after_clean_chain(VALUE_PERIODS_SQL + """
 , firsts AS (
     SELECT entity_code, metric, period, min(known_from) AS known_from,

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from periodica.operators.findings import findings_report
-from periodica.operators.history import revision_size, value_history
+from periodica.operators.history import calendar_ends, findings_as_known, known_on, revision_size, value_history
 
 JAN = dt.date(2020, 1, 1)
 
@@ -87,3 +87,28 @@ def test_no_change_from_a_first_volume_of_zero(spark):
     found = findings_report(wide(spark, rows)).first()
     assert found.cheque_change_pct is None and found.cheque_vol_last == 60.0
     assert found.cheque_avg_first == found.cheque_avg_last == pytest.approx(400_000)
+
+
+def test_known_values_equal_a_filter_for_each_day(spark):
+    rows = [("a", "mobile_value", JAN, 1.0, day(1), day(9)), ("a", "mobile_value", JAN, 2.0, day(9), day(2, 8)),
+            ("a", "mobile_value", JAN, 3.0, day(2, 8), None), ("b", "card_value", JAN, 4.0, day(30), None)]
+    past = spark.createDataFrame(rows, "entity_code string, metric string, period date, value double, "
+                                 "known_from date, known_to date")
+    days = [day(1), day(8), day(9), day(30), day(30), day(31, 7), day(2, 8), day(5, 5), dt.date(2027, 1, 31)]
+    got = known_on(past, spark.createDataFrame([(d,) for d in [*days, None]], "day date")).collect()
+    expected = {(d, *row) for d in days for row in rows if row[4] <= d and (row[5] is None or row[5] > d)}
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+    assert known_on(past, spark.createDataFrame([], "day date")).collect() == []
+
+
+def test_a_revision_takes_a_crossover_back(spark):
+    feb = dt.date(2020, 2, 1)
+    past = spark.createDataFrame(
+        [("a", "cheque_value", JAN, 5.0, day(1), None), ("a", "mobile_value", JAN, 6.0, day(1), day(3, 7)),
+         ("a", "mobile_value", JAN, 5.0, day(3, 7), None), ("a", "cheque_value", feb, 1.0, day(2, 7), None),
+         ("a", "mobile_value", feb, 2.0, day(1, 8), None), ("a", "card_value", JAN, 1.0, day(2, 7), None),
+         ("b", "mobile_value", JAN, 1.0, day(1, 8), None)],
+        "entity_code string, metric string, period date, value double, known_from date, known_to date")
+    got = sorted(tuple(r) for r in findings_as_known(past, calendar_ends(past)).collect())
+    assert got == [(day(30), "a", 2, JAN, JAN, 1), (day(31, 7), "a", 4, feb, None, 0),
+                   (day(31, 8), "a", 5, feb, feb, 1), (day(31, 8), "b", 1, JAN, None, 0)]
