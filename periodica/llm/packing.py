@@ -1,6 +1,7 @@
 """Best-fit packing of tokenized documents into sequences of a fixed length.
 
-Documents are tokenized once; only those longer than a sequence are cut. How many pieces
+Documents are tokenized once; only those longer than a sequence are cut, so that all pieces
+but the first fill one. How many pieces
 there are of each length is all that the packing plan needs. The plan is a configuration
 linear program: a configuration is a multiset of lengths that fits one sequence, and the
 program covers all pieces with the fewest sequences. Multiplicative weights solve it: every
@@ -53,15 +54,27 @@ def encoder(ranks_path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def token_ids(tokenizer, text: str, ranks_path: str) -> list[int]:
+    """The ids of a text; very long blanks, which overflow the fast tokenizer, go to the slow one."""
+    try:
+        return tokenizer.encode(text, allowed_special="all")
+    except ValueError:
+        from tokenizers import Tokenizer
+        slow = Tokenizer.from_file(f"{os.path.splitext(ranks_path)[0]}.json")
+        return slow.encode(text, add_special_tokens=False).ids
+
+
 def _pieces(ranks_path: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(ranks_path)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END_ID], "<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start:start + capacity]
+                ids = np.array([*token_ids(tokenizer, text.as_py() or "", ranks_path), END_ID], "<u4")
+                ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+                for piece, end in enumerate(ends):
+                    start = max(0, end - capacity)
+                    part = ids[start:end]
                     rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(

@@ -101,6 +101,21 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(table(spark, []), ranks).count() == 0
 
 
+def test_only_the_first_piece_of_a_document_is_short(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test: a long text, one that fills two sequences, and a million blanks.
+    rows = {1: prose(1, 900), 2: " a" * 511, 3: " " * 1_000_000}
+    got = packing.pack_documents(table(spark, rows.items()), ranks, capacity=256).collect()
+    for doc, text in rows.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        pieces = sorted((r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in got if r["doc_id"] == doc)
+        assert [piece for piece, *_ in pieces] == list(range(-(-len(ids) // 256)))
+        assert all(length == 256 for _, _, length, _ in pieces[1:]) and pieces[0][2] == (len(ids) - 1) % 256 + 1
+        for _, start, length, crc in pieces:
+            assert zlib.crc32(np.array(ids[start:start + length], "<u4").tobytes()) == crc
+
+
 def test_plan_holds_each_piece_once():
     histogram = {3: 70, 5: 11, 7: 40, 10: 9}
     plan = packing.plan_sequences(histogram, capacity=10)
@@ -250,6 +265,30 @@ def test_default_mix_meets_every_margin(spark):
     assert mixed.where("_probability > 1").isEmpty()
 
 
+def test_a_small_source_does_not_shrink_the_mix(spark):
+    rows = [(k, prose(k, 40), "en", f"big{k % 2}", 0.0, 1) for k in range(400)]
+    small = [(1000, prose(5, 10), "en", "tiny", 0.0, 1)]
+
+    def size(found) -> float:
+        return found.agg(F.sum(F.col("_words") * F.col("_probability"))).first()[0]
+
+    alone = size(mixing.mix_documents(spark.createDataFrame(rows, SCHEMA)))
+    assert alone == pytest.approx(0.7 * 400 * 40, rel=0.01)
+    for targets in (None, {"source": {"tiny": 0.4}}):
+        joined = mixing.mix_documents(spark.createDataFrame(rows + small, SCHEMA), targets)
+        assert size(joined) == pytest.approx(alone, rel=0.01)
+        assert joined.where("_source = 'tiny'").first()["_probability"] == pytest.approx(1)
+
+
+def test_a_target_for_the_smallest_of_many_sources_is_met(spark):
+    rows = [(k, prose(k, 20), "en", f"s{k % 230:03d}", 0.0, 1) for k in range(690)] + [
+        (k, prose(k, 20), "en", "small", 0.0, 1) for k in (1000, 1001)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), {"source": {"small": 0.002}})
+    weights = {r["_source"]: r["w"] for r in mixed.select("_source", "_weight").distinct()
+               .groupBy("_source").agg(F.sum("_weight").alias("w")).collect()}
+    assert weights["small"] == pytest.approx(0.002, rel=0.01)
+
+
 def test_national_phones_and_rewritten_addresses_are_found(spark):
     # Made-up contact data: certain forms to learn from, then other forms and harmless numbers.
     rows = [(k, f"{prose(k, 5)} +1 ({200 + k}) 555-0{100 + k} {prose(k, 3)} ann.b{k}@mail{k % 7}.example.org so") for k in range(150)]
