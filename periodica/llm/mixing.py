@@ -2,11 +2,13 @@
 
 Words are counted for each cell of source, language and topic. Iterative proportional fitting
 rakes the cells until their sums meet the target share of every source, language and topic,
-with the words that a cell has as its upper bound. Where the wanted size leaves no such mix,
-the largest that meets the targets is taken. A document is kept with the probability of its
-cell: words to take over words there. A hash of the document decides, so a run can be repeated.
+with the words that a cell has as its upper bound. A group with fewer words than its share
+gives all of them and the others make up for it, so a small group never shrinks the mix. A
+document is kept with the probability of its cell: words to take over words there. A hash of
+the document decides, so a run can be repeated.
 
-The number of cells is bounded: sources beyond the largest share a fixed number of groups.
+The number of cells is bounded: sources that are neither among the largest nor given a target
+share a fixed number of groups.
 """
 
 from __future__ import annotations
@@ -21,11 +23,10 @@ from pyspark.sql import functions as F
 
 MARGINS = ("source", "language", "topic")
 EVEN_OUT = 0.7          # default targets: shares of words to this power
-KEEP_WORDS = 0.7        # share of all words that the mix should have, as far as the targets allow
+KEEP_WORDS = 0.7        # share of all words that the mix has
 NAMED_VALUES = 200      # largest values of a margin that stand for themselves
 OTHER_GROUPS = 20       # groups that further values of a margin are dealt into
 ROUNDS, TOLERANCE = 500, 1e-3
-SEARCH_STEPS = 12       # halvings in the search for the largest mix
 
 # Passages that tell a topic; the first topic with one in the text counts.
 TOPICS = (
@@ -50,53 +51,49 @@ def words_in(text: Column) -> Column:
     return F.coalesce(spaces, F.lit(0)).cast("long") + 1
 
 
-def default_targets(words: np.ndarray) -> np.ndarray:
-    """Shares that favour small groups: shares of words to the power ``EVEN_OUT``."""
-    even = words**EVEN_OUT
-    return even / even.sum()
+def reachable(shares: np.ndarray, words: np.ndarray, wanted: float) -> np.ndarray:
+    """Words to take from each group: its share of ``wanted``, or all where it has fewer.
 
-
-def rake(words: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray],
-         keep: float) -> tuple[np.ndarray, bool]:
-    """Words to take from each cell, and whether their shares meet the targets of all margins.
-
-    ``groups`` holds each cell's group number in every margin. ``keep`` is the share of all
-    words to take; no cell gives more words than it has.
+    What short groups lack is shared by the others in proportion to their shares.
     """
-    wanted = keep * words.sum()
-    open_ = keep * words
-    for _ in range(ROUNDS):
-        for group, target in zip(groups, targets, strict=True):
-            sums = np.bincount(group, np.minimum(open_, words), len(target))
-            open_ = np.minimum(open_ * (wanted * target / np.maximum(sums, 1e-300))[group], 1e12 * words)
-        taken = np.minimum(open_, words)
-        if all((np.abs(np.bincount(group, taken, len(target)) - wanted * target) <= TOLERANCE * wanted * target).all()
-               for group, target in zip(groups, targets, strict=True)):
-            return taken, True
-    return taken, False
+    amounts, open_ = np.zeros(len(words)), shares > 0
+    rest = min(wanted, words[open_].sum())
+    while open_.any():
+        amounts[open_] = rest * shares[open_] / shares[open_].sum()
+        short = open_ & (amounts >= words)
+        if not short.any():
+            break
+        amounts[short] = words[short]
+        rest -= words[short].sum()
+        open_ &= ~short
+    return amounts
+
+
+def default_targets(words: np.ndarray, keep: float = KEEP_WORDS) -> np.ndarray:
+    """Shares that favour small groups: shares of words to the power ``EVEN_OUT``.
+
+    No share is larger than the group can give in a mix of the part ``keep`` of all words.
+    """
+    amounts = reachable(words**EVEN_OUT, words, keep * words.sum())
+    return amounts / amounts.sum()
 
 
-def largest_mix(words: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], keep: float) -> np.ndarray:
-    """Words to take from each cell: the share ``keep`` of all, or the most that meets the targets.
+def rake(words: np.ndarray, groups: list[np.ndarray], amounts: list[np.ndarray]) -> np.ndarray:
+    """Words to take from each cell so that every group of every margin gives its amount.
 
-    Small groups with high targets run out of words first, and then the whole mix is smaller.
-    Where no mix of any size can meet all targets, the nearest found for ``keep`` is given.
+    ``groups`` holds each cell's group number in every margin. No cell gives more words than it
+    has. Where margins contradict each other, the last step's mix is given.
     """
-    nearest, met = rake(words, groups, targets, keep)
-    if met:
-        return nearest
-    # No group can give more than all of its words.
-    high = min(keep, *((np.bincount(group, words, len(target))[target > 0] / target[target > 0]).min() / words.sum()
-                       for group, target in zip(groups, targets, strict=True)))
-    low, best = 0.0, None
-    for _ in range(SEARCH_STEPS):
-        middle = (low + high) / 2
-        taken, met = rake(words, groups, targets, middle)
-        if met:
-            low, best = middle, taken
-        else:
-            high = middle
-    return nearest if best is None else best
+    open_ = words * (amounts[0].sum() / words.sum())
+    for _ in range(ROUNDS):
+        for group, amount in zip(groups, amounts, strict=True):
+            sums = np.bincount(group, np.minimum(open_, words), len(amount))
+            open_ = np.minimum(open_ * (amount / np.maximum(sums, 1e-300))[group], 1e12 * words)
+        taken = np.minimum(open_, words)
+        if all((np.abs(np.bincount(group, taken, len(amount)) - amount) <= TOLERANCE * amount).all()
+               for group, amount in zip(groups, amounts, strict=True)):
+            break
+    return taken
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
@@ -104,8 +101,9 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
     """``docs`` with ``_source, _language, _topic, _words, _weight, _probability, _kept`` added.
 
     ``targets`` gives shares of words by margin and value; values that it leaves out share
-    what remains in proportion to :func:`default_targets`. Null sources and languages are
-    values of their own. Null and empty texts count one word. Repeated rows are kept or left
+    what remains in proportion to :func:`default_targets`. The mix has the part ``keep`` of all
+    words, unless only values with a target of 0 are left to fill it. ``_weight`` is the share
+    that a cell reaches. Null sources and languages are values of their own. Null and empty texts count one word. Repeated rows are kept or left
     together. Columns of ``docs`` are not changed, and none may bear one of the added names.
     """
     text = F.col("text")
@@ -115,6 +113,7 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
     for margin in ("source", "language"):
         largest = [row[0] for row in docs.select(label[margin].alias("v")).groupBy("v").count()
                    .orderBy(F.desc("count"), "v").limit(NAMED_VALUES).collect()]
+        largest = [*{*largest, *(targets or {}).get(margin, {})}]
         grouped = F.concat(F.lit("others "), F.pmod(F.xxhash64(F.col(margin)), F.lit(OTHER_GROUPS)).cast("string"))
         counted = counted.withColumn(margin, F.when(F.col(margin).isin(largest), F.col(margin)).otherwise(grouped))
         label[margin] = F.when(label[margin].isin(largest), label[margin]).otherwise(F.concat(
@@ -127,22 +126,24 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] |
         groups, wanted = [], []
         for k, margin in enumerate(MARGINS):
             values, group = np.unique([cell[k] for cell in cells], return_inverse=True)
-            share = default_targets(np.bincount(group, words))
+            had = np.bincount(group, words)
+            share = default_targets(had, keep)
             named = (targets or {}).get(margin, {})
             given = np.array([named.get(value, np.nan) for value in values])
             open_ = np.isnan(given)
             room = max(0.0, 1 - np.nansum(given))
             share = np.where(open_, share * room / max(share[open_].sum(), 1e-300), given)
             groups.append(group)
-            wanted.append(share / share.sum())
-        taken = largest_mix(words, groups, wanted, keep)
+            wanted.append((share, had))
+        size = min(keep * words.sum(), *(had[share > 0].sum() for share, had in wanted))
+        taken = rake(words, groups, [reachable(share, had, size) for share, had in wanted])
         weights, rates = taken / taken.sum(), taken / words
         rows = [(*cell[:3], float(w), float(p)) for cell, w, p in zip(cells, weights, rates, strict=True)]
     else:
         rows = []
     mixed = docs.withColumns({"_source": label["source"], "_language": label["language"],
                               "_topic": label["topic"], "_words": words_in(text)})
-    # At most (NAMED_VALUES + OTHER_GROUPS)^2 cells a topic, so the table can be broadcast.
+    # Named values and groups of others bound the number of cells, so the table can be broadcast.
     mixed = mixed.join(F.broadcast(spark.createDataFrame(rows, kind)), ["_source", "_language", "_topic"], "left")
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     return mixed.withColumn("_kept", chance < F.col("_probability"))
