@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from periodica.functions.json_records import locate_replies
 from periodica.session import cut_lineage
-from periodica.sources.fetch import Transport, fetch_json, to_archive_rows
+from periodica.sources.fetch import Transport, ensure_ready, fetch_json, to_archive_rows
 from periodica.sources.landing import land_raw, succeeded
 from periodica.sources.requests import PLAN_COLUMNS, REPLY_CAP, pending_requests
 from periodica.sources.requests import request_plan as plan_requests
@@ -49,8 +49,10 @@ def ingest(tables: SourceTables, transport: Transport, run_day: dt.date | str,
     With ``resume_from`` (the archive as landed so far) only the requests of the day
     without a successful reply are fetched. ``enrich`` may add columns to the planned
     requests that the transport reads. The results are materialised once so that each
-    request is fetched exactly once, then landed.
+    request is fetched exactly once, then landed. A transport without an API key stops the run
+    before its first request.
     """
+    ensure_ready(transport)
     plan = plan_requests(tables.series_registry, tables.search_terms, run_day)
     if resume_from is not None:
         plan = pending_requests(plan, resume_from, run_day)
@@ -61,7 +63,7 @@ def ingest(tables: SourceTables, transport: Transport, run_day: dt.date | str,
 
 
 def page_series(tables: SourceTables, transport: Transport, run_day: dt.date | str,
-                cap: int = REPLY_CAP, parallelism: int = 8,
+                archive_table: str | None = None, cap: int = REPLY_CAP, parallelism: int = 8,
                 enrich: Callable[[DataFrame], DataFrame] = _same,
                 **fetch_options) -> DataFrame:
     """Fetch each series window after window until a reply is shorter than its window.
@@ -71,8 +73,10 @@ def page_series(tables: SourceTables, transport: Transport, run_day: dt.date | s
     still open, in parallel across series. A series closes when a successful reply is short
     or its range ends. A failed window does not close it: the next ones are fetched all the
     same, and the failed one is returned with its error, to be fetched again. Returns all
-    fetched windows as archive rows, with the window number in ``request_name`` (``_p<n>``).
+    fetched windows as archive rows, with the window number in ``request_name`` (``_p<n>``), and
+    lands the successful ones in ``archive_table`` if that is given.
     """
+    ensure_ready(transport)
     day = F.lit(str(run_day)).cast("date")
     reg = tables.series_registry
     start = F.trunc(F.col("requested_from").try_cast("date"), "month")
@@ -103,6 +107,9 @@ def page_series(tables: SourceTables, transport: Transport, run_day: dt.date | s
         goes_on = ~succeeded(counted) | (F.col("_n") >= F.col("_size"))
         more = F.add_months(F.col("_from"), F.col("_size") * round_no) <= F.col("_to")
         open_series = counted.where(goes_on & more).select("prefix", "series_code", "_from", "_to", "_size")
+    if archive_table is not None:
+        results = cut_lineage(results)
+        land_raw(results, archive_table)
     return results
 
 

@@ -53,13 +53,17 @@ Transport = Callable[[dict, float], tuple[int, str]]
 def http_transport(base_url: str, key_variable: str = "PERIODICA_API_KEY") -> Transport:
     """A transport doing a real GET with the bare key in the ``Authorization`` header.
 
-    Without a key no request is sent: the first one raises ``ValueError``, which ends the run.
+    Driver and executors read the key from the environment variable ``key_variable``. Without it
+    a run stops before its first request (see :func:`ensure_ready`), and no request is sent.
     """
 
-    def get(request: dict, timeout: float) -> tuple[int, str]:
-        key = os.environ.get(key_variable)
-        if not key:
+    def ready() -> None:
+        if not os.environ.get(key_variable):
             raise ValueError(f"set {key_variable} to the API key of the statistics service")
+
+    def get(request: dict, timeout: float) -> tuple[int, str]:
+        ready()
+        key = os.environ[key_variable]
         query = urllib.parse.urlencode(request.get("params") or {})
         url = f"{base_url}{request['path']}" + (f"?{query}" if query else "")
         headers = {"Accept": "application/json",
@@ -73,9 +77,16 @@ def http_transport(base_url: str, key_variable: str = "PERIODICA_API_KEY") -> Tr
         except (urllib.error.URLError, TimeoutError, OSError) as lost:
             raise TransportError(str(lost)) from lost
 
+    get.ready = ready
     return get
 
 
+def ensure_ready(transport: Transport) -> None:
+    """Let a transport with a function ``ready`` refuse a run, before anything is planned."""
+    if ready := getattr(transport, "ready", None):
+        ready()
+
+
 def backoff_seconds(attempt: int, low: float = 2.0, high: float = 30.0) -> float:
     """Exponential wait after failed attempt ``attempt`` (1-based), bounded to [low, high]."""
     return float(min(high, max(low, 2.0 ** attempt)))

@@ -40,22 +40,27 @@ def latest_per_source(df: DataFrame) -> DataFrame:
             .drop("_rank"))
 
 
+def one_per_source(replies: DataFrame) -> DataFrame:
+    """The latest landing of each file name, as :func:`latest_per_source`, without moving the rest.
+
+    File names landed more than once are found from the names alone. Only their replies are
+    shuffled, and all others pass through where they were read. ``replies`` is read three
+    times, so it should be a stored table.
+    """
+    repeated = replies.groupBy("source").count().where("count > 1").select("source")
+    return sieve(replies, repeated, "source", "left_anti").unionByName(
+        latest_per_source(sieve(replies, repeated, "source")))
+
+
 def raw_landing(raw: DataFrame, path: str | None = None) -> DataFrame:
     """The archive: successful replies only, one per file name, a same-day rerun winning.
 
     ``path`` keeps one endpoint only; a file name fixes its request and so its path, so
     filtering before the per-file choice is exact and keeps other replies off the shuffle.
-    File names landed more than once are found from narrow columns first; only their replies
-    are shuffled, and all others pass through. ``raw`` is read three times, so it should be a
-    stored table.
     """
     if path is not None:
         raw = raw.where(F.col("path") == path)
-    repeated = (raw.where((F.col("status") == 200) & F.col("error").isNull())
-                .groupBy("source").count().where("count > 1").select("source"))
-    kept = raw.where(succeeded(raw)).select(*ARCHIVE_COLUMNS)
-    return sieve(kept, repeated, "source", "left_anti").unionByName(
-        latest_per_source(sieve(kept, repeated, "source")))
+    return one_per_source(raw.where(succeeded(raw)).select(*ARCHIVE_COLUMNS))
 
 
 def land_raw(responses: DataFrame, table_name: str) -> None:
@@ -65,24 +70,24 @@ def land_raw(responses: DataFrame, table_name: str) -> None:
     latest landing stays, and every other reply landed earlier is kept, so a resumed run or
     a rerun with failures loses nothing. Only the partitions that get new replies are
     rewritten (dynamic partition overwrite). Failed fetches are kept out of the archive.
+    Replies are written where they were read, apart from those of repeated file names;
+    ``responses`` should be a stored table.
     """
     spark = responses.sparkSession
     archived = responses.where(succeeded(responses)).select(*ARCHIVE_COLUMNS)
     if not spark.catalog.tableExists(table_name):
-        (latest_per_source(archived).hint("rebalance", "fetched_at", "dataset")
-         .write.format("parquet").partitionBy("fetched_at", "dataset").saveAsTable(table_name))
+        (one_per_source(archived).write.format("parquet").partitionBy("fetched_at", "dataset").saveAsTable(table_name))
         return
     # Replies are read twice below, so they are written once first.
     archived = cut_lineage(archived)
     spark.catalog.refreshTable(table_name)
     earlier = spark.table(table_name).join(
         archived.select("fetched_at", "dataset").distinct(), ["fetched_at", "dataset"], "left_semi")
-    merged = latest_per_source(earlier.select(*ARCHIVE_COLUMNS).unionByName(archived))
+    merged = one_per_source(earlier.select(*ARCHIVE_COLUMNS).unionByName(archived))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         columns = spark.table(table_name).columns
-        (merged.select(*columns).hint("rebalance", "fetched_at", "dataset")
-         .write.insertInto(table_name, overwrite=True))
+        merged.select(*columns).write.insertInto(table_name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 
+from periodica.plans.ingest_job import page_series
 from periodica.plans.refresh_job import clean_files, refresh
 from periodica.plans.workspace import table_name
 from periodica.sources.fetch import http_transport
@@ -60,3 +61,28 @@ def test_no_request_without_a_key(monkeypatch):
     monkeypatch.delenv("PERIODICA_API_KEY", raising=False)
     with pytest.raises(ValueError, match="PERIODICA_API_KEY"):
         http_transport("http://service.invalid")({"path": "/observations/"}, 1.0)
+
+
+def test_a_run_without_a_key_stops_before_its_first_request(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("PERIODICA_API_KEY", raising=False)
+    tables = SourceTables(spark, write_archive(spark, str(tmp_path / "tables"), [], REGISTRY))
+    archive = table_name(spark, f"refresh_{uuid.uuid4().hex[:8]}")
+    transport = http_transport("http://service.invalid")
+    for run in (lambda: refresh(tables, transport, "2026-06-10", archive),
+                lambda: page_series(tables, transport, "2026-06-10", archive)):
+        with pytest.raises(ValueError, match="PERIODICA_API_KEY"):
+            run()
+    assert not spark.catalog.tableExists(archive)
+
+
+def test_paged_windows_are_archived(spark, tmp_path):
+    tables = SourceTables(spark, write_archive(spark, str(tmp_path / "tables"), [], REGISTRY))
+    archive = table_name(spark, f"paged_{uuid.uuid4().hex[:8]}")
+
+    def second_window_fails(request: dict, timeout: float) -> tuple[int, str]:
+        failed = request["series_code"] == "s.b" and request["start_period"] == "2024-01-01"
+        return (500, "") if failed else monthly_service(request, timeout)
+
+    rows = page_series(tables, second_window_fails, "2026-06-10", archive, sleep=lambda seconds: None).collect()
+    landed = {(r.source, r.body) for r in spark.table(archive).collect()}
+    assert len(rows) == 4 and landed == {(r.source, r.body) for r in rows if r.error is None} and len(landed) == 3
