@@ -56,6 +56,13 @@ def ingest(tables: SourceTables, transport: Transport, run_day: dt.date | str,
     plan = plan_requests(tables.series_registry, tables.search_terms, run_day)
     if resume_from is not None:
         plan = pending_requests(plan, resume_from, run_day)
+    return fetch_and_land(tables, plan, transport, run_day, archive_table, parallelism, enrich, **fetch_options)
+
+
+def fetch_and_land(tables: SourceTables, plan: DataFrame, transport: Transport, run_day: dt.date | str,
+                   archive_table: str, parallelism: int = 8, enrich: Callable[[DataFrame], DataFrame] = _same,
+                   **fetch_options) -> DataFrame:
+    """Fetch each request of ``plan`` once and archive the replies; returns them as archive rows."""
     fetched = fetch_json(enrich(plan), transport, parallelism=parallelism, **fetch_options)
     rows = cut_lineage(to_archive_rows(fetched, tables.series_registry, run_day))
     land_raw(rows, archive_table)

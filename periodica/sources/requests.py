@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CATALOGUE_NAME = "series_catalog"
@@ -91,3 +91,42 @@ def pending_requests(plan: DataFrame, raw: DataFrame, run_day: dt.date | str) ->
                        & F.col("error").isNull() & F.col("body").isNotNull()) \
         .select("request_name")
     return plan.join(landed, "request_name", "left_anti").select(*PLAN_COLUMNS)
+
+
+def open_months(registry: DataFrame, answered: DataFrame, run_day: dt.date | str) -> DataFrame:
+    """``series_code, period``: each series' requested months that no reply has answered yet.
+
+    ``answered`` holds ranges of months, ``series_code, first, last``. Months run from
+    ``requested_from`` to ``requested_to``, or to the run day's month if that is earlier.
+    """
+    this_month = F.trunc(F.lit(str(run_day)).cast("date"), "month")
+    start = F.trunc(F.col("requested_from").try_cast("date"), "month")
+    stop = F.least(F.trunc(F.col("requested_to").try_cast("date"), "month"), this_month)
+
+    def months(first: Column | str, last: Column | str) -> Column:
+        return F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("period")
+
+    wanted = registry.select("series_code", start.alias("_from"), stop.alias("_to")).where("_from <= _to")
+    known = answered.select("series_code", months("first", "last")).distinct()
+    return wanted.select("series_code", months("_from", "_to")).join(known, ["series_code", "period"], "left_anti")
+
+
+def open_windows(registry: DataFrame, months: DataFrame, default_window: int = REPLY_CAP) -> DataFrame:
+    """Requests for the given ``series_code, period`` alone, in as few windows as the cap allows.
+
+    Neighbouring months share a window. Its first month is part of the request name, so a
+    window requested again later replaces only itself.
+    """
+    by_month = Window.partitionBy("series_code").orderBy("period")
+    number = F.year("period") * 12 + F.month("period")
+    runs = months.withColumn("_run", number - F.row_number().over(by_month))
+    place = F.row_number().over(Window.partitionBy("series_code", "_run").orderBy("period")) - 1
+    size = F.when(F.col("window_months") > 0, F.col("window_months")).otherwise(default_window)
+    windows = (runs.withColumn("_place", place).join(registry.select("series_code", "prefix", size.alias("_size")), "series_code")
+               .groupBy("series_code", "prefix", "_run", F.floor(F.col("_place") / F.col("_size")).alias("_window"))
+               .agg(F.min("period").alias("_first"), F.max("period").alias("_last")))
+    return windows.select(
+        F.concat("prefix", F.lit("_p"), F.date_format("_first", "yyyyMM")).alias("request_name"),
+        F.lit(OBSERVATIONS_PATH).alias("path"), "series_code", F.lit(None).cast("string").alias("keyword"),
+        _iso(F.col("_first")).alias("start_period"), _iso(F.last_day("_last")).alias("end_period"),
+        F.lit("asc").alias("sort_by"))

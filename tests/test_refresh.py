@@ -9,11 +9,12 @@ import uuid
 import pytest
 
 from periodica.plans.ingest_job import page_series
-from periodica.plans.refresh_job import clean_files, refresh
+from periodica.plans.refresh_job import catch_up, clean_files, refresh
 from periodica.plans.workspace import table_name
 from periodica.sources.fetch import http_transport
 from periodica.sources.tables import SourceTables
-from tests.archive_builder import registry_row, reply, write_archive
+from periodica.sources.landing import land_raw
+from tests.archive_builder import RAW_SCHEMA, landing, registry_row, reply, write_archive
 
 REGISTRY = [registry_row("s.a", "obs_cheque_value_a", "a", "cheque_value"),
             registry_row("s.b", "obs_cheque_value_b", "b", "cheque_value")]
@@ -86,3 +87,37 @@ def test_paged_windows_are_archived(spark, tmp_path):
     rows = page_series(tables, second_window_fails, "2026-06-10", archive, sleep=lambda seconds: None).collect()
     landed = {(r.source, r.body) for r in spark.table(archive).collect()}
     assert len(rows) == 4 and landed == {(r.source, r.body) for r in rows if r.error is None} and len(landed) == 3
+
+
+def test_catching_up_requests_only_open_months(spark, tmp_path):
+    registry = [(*REGISTRY[0][:5], "2025-03-31", 5, REGISTRY[0][7]), (*REGISTRY[1][:4], "2026-05-01", *REGISTRY[1][5:])]
+    tables = SourceTables(spark, write_archive(spark, str(tmp_path / "tables"), [], registry))
+    archive, asked = table_name(spark, f"late_{uuid.uuid4().hex[:8]}"), tmp_path / "asked"
+    asked.mkdir()
+
+    def recorded(request: dict, timeout: float) -> tuple[int, str]:
+        (asked / request["request_name"]).write_text(f"{request['start_period']} {request['end_period']}")
+        return monthly_service(request, timeout)
+
+    def params(start):
+        return {"series_code": "s.a", **({"start_period": start} if start else {})}
+
+    old = [landing(1, "obs_cheque_value_a_p1", "2026-05-01", params=params("2014-01-01"), body=reply(
+               [{"period_start": f"{2014 + k // 12}-{k % 12 + 1:02d}", "value": "1"} for k in range(120) if k != 50])),
+           landing(2, "obs_cheque_value_a_p2", "2026-05-01", params=params("2024-11-01"), body=reply(
+               [{"period_start": "2024-11", "value": "2"}, {"period_start": "2025-01", "value": "-"}])),
+           landing(3, "obs_cheque_value_a_p3", "2026-05-01", params=params(None), body=reply(
+               [{"period_start": "2024-02", "value": "3"}]))]      # without a start it answers this month alone
+    land_raw(spark.createDataFrame(old, RAW_SCHEMA), archive)
+
+    first = {(r.entity_code, r.period): (r.value, r.is_new) for r in catch_up(tables, recorded, "2026-06-10", archive).collect()}
+    assert {file.name: file.read_text() for file in asked.iterdir()} == {
+        "obs_cheque_value_a_p202401": "2024-01-01 2024-01-31", "obs_cheque_value_a_p202403": "2024-03-01 2024-07-31",
+        "obs_cheque_value_a_p202408": "2024-08-01 2024-10-31",
+        "obs_cheque_value_a_p202412": "2024-12-01 2025-03-31", "obs_cheque_value_b_p202605": "2026-05-01 2026-06-30"}
+    assert len(first) == 119 + 15 + 2 and sum(new for _, new in first.values()) == 13 + 2
+    assert first["a", dt.date(2024, 2, 1)] == (3.0, False) and first["a", dt.date(2024, 3, 1)] == (2024 * 12 + 2, True)
+    assert ("a", dt.date(2018, 3, 1)) not in first      # answered without a value, so not asked again
+    again = catch_up(tables, recorded, "2026-06-10", archive).collect()
+    assert {(r.entity_code, r.period): r.value for r in again} == {key: value for key, (value, _) in first.items()}
+    assert not any(r.is_new for r in again)
