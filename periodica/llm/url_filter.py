@@ -44,9 +44,17 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
+def _without_dots(path: Column) -> Column:
+    """The path after following its ``.`` and ``..`` steps."""
+    done = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(path.contains("/."), F.array_join(done, "/")).otherwise(path)
+
+
 def address_of(url: Column) -> Column:
     """Host, path and query: equal for addresses that differ in scheme or fragment only."""
-    return F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""), _part(url, 3))
+    return F.concat(host_of(url), F.regexp_replace(_without_dots(path_of(url)), "/$", ""), _part(url, 3))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -54,11 +62,14 @@ def page_links(pages: DataFrame) -> DataFrame:
     tags = F.concat(
         F.transform(F.regexp_extract_all("html", F.lit(_LINK_TAG), 0), lambda t: F.regexp_extract(t, _HREF, 1)),
         F.transform(F.regexp_extract_all("html", F.lit(_REDIRECT_TAG), 0), lambda t: F.regexp_extract(t, _REFRESH, 1)))
-    url, target = F.col("url"), F.col("target")
+    # In HTML an ampersand in an address is written as an entity.
+    url, target = F.col("url"), F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&")
     site = F.regexp_extract(url, r"(?s)\A(.*?://[^/?#]*)", 1)
     scheme = F.regexp_extract(url, r"(?s)\A(.*?:)//", 1)
     full = (F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(scheme, target))
             .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("#"), url)
+            .when(target.startswith("?"), F.concat(site, path_of(url), target))
             .otherwise(F.concat(site, F.regexp_replace(path_of(url), "[^/]*$", ""), target)))
     return (pages.where("html IS NOT NULL AND url LIKE '%://%'").select("url", F.explode(tags).alias("target"))
             .where("target <> ''").select(address_of(url).alias("a"), address_of(full).alias("b")))

@@ -241,6 +241,22 @@ def test_blocks_follow_redirects_and_allows_win(spark):
     assert (got[7]["host"], got[7]["path"], got[7]["rule"], got[7]["verdict"]) == ("", "", None, "allow")
 
 
+@pytest.mark.parametrize("target, address", [
+    ("http://bad.test/x?a=1&amp;b=2", "bad.test/x?a=1&b=2"), ("?page=2", "good.test/a/b.html?page=2"), ("../x", "good.test/x"),
+    ("./../../x/./y/", "good.test/x/y"), ("//Bad.test/x#part", "bad.test/x"), ("c", "good.test/a/c"),
+    ("#top", "good.test/a/b.html?q=1"),    ("/", "good.test"), ("https://bad.test/x/../y", "bad.test/y")])
+def test_links_lead_to_the_address_a_browser_would_open(spark, target, address):
+    pages = spark.createDataFrame([("http://Good.test/a/b.html?q=1", f'<link rel="canonical" href="{target}">'), (None, "<p>"), ("x", None)],
+                                  "url string, html string")
+    found = [tuple(r) for r in url_filter.page_links(pages).collect()]
+    assert found == [("good.test/a/b.html?q=1", address)]
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert url_filter.judge_pages(pages, url_filter.page_links(pages)).collect() == []
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, prose(k, 20 + k % 7), "en" if k % 4 else "fr", "big" if k % 3 else None, 0.0, 1) for k in range(600)]
     docs = spark.createDataFrame(rows, SCHEMA)
