@@ -202,10 +202,9 @@ def compress_vectors(vectors: DataFrame) -> DataFrame:
     sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     rows = vectors.where(sound).select("vec_id", "label", "embedding")
     entries = learn_codebooks(rows)
-    schema = F.struct("vec_id", "label")
-    types = rows.select(schema.alias("s")).schema["s"].dataType
     length = entries.shape[0] * entries.shape[2]
-    coded = cut_lineage(rows.mapInArrow(_encode(entries, length), types.add("code", "string").add("error", "long")))
+    schema = rows.select("vec_id", "label").schema.add("code", "string").add("error", "long")
+    coded = cut_lineage(rows.mapInArrow(_encode(entries, length), schema))
     complete = F.count("error") == F.count("code")
     sums = coded.groupBy(F.col("label").alias("_label")).agg(
         F.when(complete, F.try_sum("error")).alias("label_error"))
