@@ -27,7 +27,7 @@ from periodica.llm.words import words_of
 TRAIN_TEXTS = 1000          # at most so many training texts of either label
 TELLING_RATIO = 5.0         # least ratio of a telling feature's share of toxic to other texts
 TELLING_EVIDENCE = 14.0     # nats by which its texts are more often toxic than all are
-CHAIN_WORDS = 256           # longer texts are tagged in consecutive chains of so many words
+CHAIN_WORDS = 256           # words of a long text that are worked on one after the other
 PREFIX_LETTERS = (4, 5, 6)
 STEPS, RATE, PENALTY = 60, 0.3, 1e-3
 CACHED_WORDS = 200_000
@@ -53,38 +53,72 @@ def features(word: bytes) -> list[bytes]:
     return [word, *(letters[:n].encode() + b"*" for n in PREFIX_LETTERS if len(letters) >= n)]
 
 
-def sweep(odds: np.ndarray, lengths: np.ndarray, links) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward odds of "toxic" for each word of many texts at once.
+def chains(lengths: np.ndarray) -> np.ndarray:
+    """Lengths of the chains of at most ``CHAIN_WORDS`` words that make up texts of these lengths."""
+    whole = lengths // CHAIN_WORDS
+    counts = np.stack([whole, np.ones_like(whole)], axis=1).ravel()
+    sizes = np.repeat(np.stack([np.full_like(whole, CHAIN_WORDS), lengths % CHAIN_WORDS], axis=1).ravel(), counts)
+    return sizes[sizes > 0]
+
+
+def steps(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first, second, ... word of all chains at once: which chains have it, and where."""
+    order = np.argsort(-sizes, kind="stable")
+    longer = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max(initial=0)), "right")
+    for t, n in enumerate(longer):
+        yield order[:n], starts[order[:n]] + t
+
 
-    ``odds`` holds the words' own odds, text after text. With two tags either pass is a
-    recursion on one number for each text, so a step serves all texts that are long enough.
+def forward_odds(odds: np.ndarray, lengths: np.ndarray, links) -> np.ndarray:
+    """Odds of "toxic" for each word of many texts, given the words up to it.
+
+    With two tags the odds are a recursion on one number. A long text is worked on in chains
+    side by side: what a chain makes of the odds that enter it is a quotient of two linear
+    terms, so the entering odds of all its chains follow first, and then those of its words.
     """
     t00, t01, t10, t11 = links
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    alive = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), "right")
-    forward, backward = odds.copy(), np.ones_like(odds)
-    for t in range(1, len(alive)):
-        at = starts[:alive[t]] + t
-        before = forward[at - 1]
-        forward[at] = odds[at] * (t01 + t11 * before) / (t00 + t10 * before)
-    for t in range(len(alive) - 1, 0, -1):
-        at = starts[:alive[t]] + t
-        after = odds[at] * backward[at]
-        backward[at - 1] = (t10 + t11 * after) / (t00 + t01 * after)
-    return forward, backward
+    sizes = chains(lengths)
+    starts = np.cumsum(sizes) - sizes
+    found = odds.copy()
+
+    def follow(chosen, entering=None):
+        """The words of the chosen chains; without ``entering``, the first ones keep their own odds."""
+        for t, (which, at) in enumerate(steps(starts[chosen], sizes[chosen])):
+            if t or entering is not None:
+                before = found[at - 1] if t else entering[which]
+                found[at] = odds[at] * (t01 + t11 * before) / (t00 + t10 * before)
+
+    opens = np.isin(starts, (np.cumsum(lengths) - lengths)[lengths > 0])
+    follow(np.flatnonzero(opens))
+    later = np.flatnonzero(~opens)
+    if not len(later):
+        return found
+    turns = np.tile(np.eye(2), (len(later), 1, 1))
+    for which, at in steps(starts[later], sizes[later]):
+        (a, b), (c, d) = turns[which].transpose(1, 2, 0)
+        own = odds[at]
+        turned = np.array([[own * (t11 * a + t01 * c), own * (t11 * b + t01 * d)], [t10 * a + t00 * c, t10 * b + t00 * d]])
+        turns[which] = (turned / turned.sum(axis=(0, 1))).transpose(2, 0, 1)
+    entering, left = np.empty(len(later)), 0.0
+    for k, chain in enumerate(later.tolist()):
+        if opens[chain - 1]:
+            left = found[starts[chain] - 1]
+        entering[k] = left
+        (a, b), (c, d) = turns[k].tolist()
+        left = (a * left + b) / (c * left + d)
+    follow(later, entering)
+    return found
 
 
-def chains(lengths: np.ndarray) -> np.ndarray:
-    """Lengths of the chains that texts of these lengths are cut into."""
-    whole = lengths // CHAIN_WORDS
-    counts = np.stack([whole, np.ones_like(whole)], axis=1).ravel()
-    sizes = np.stack([np.full_like(whole, CHAIN_WORDS), lengths % CHAIN_WORDS], axis=1).ravel()
-    return np.repeat(sizes, counts)[np.repeat(sizes, counts) > 0]
+def sweep(odds: np.ndarray, lengths: np.ndarray, links) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward odds of "toxic" for each word; ``odds`` holds the words' own, text after text."""
+    t00, t01, t10, t11 = links
+    backward = forward_odds(odds[::-1], lengths[::-1], (t00, t10, t01, t11))[::-1] / odds
+    return forward_odds(odds, lengths, links), backward
 
 
 def marginals_from(odds: np.ndarray, lengths: np.ndarray, links) -> np.ndarray:
-    forward, backward = sweep(odds, chains(lengths), links)
+    forward, backward = sweep(odds, lengths, links)
     both = forward * backward
     return both / (1 + both)
 
@@ -146,17 +180,16 @@ def train_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel:
     tags[owner] = np.repeat(toxic, lengths)[owner]
     names = {k: feature for feature, k in numbers.items() if column[k] >= 0}
 
-    spans = chains(lengths)
     weights, links, bias = np.zeros(len(telling)), np.zeros(4), -3.0
     speed = np.full(len(telling) + 5, 1e-8)
     inner = np.ones(len(tags), bool)
-    inner[np.cumsum(spans) - spans] = False
+    inner[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
     inner = np.flatnonzero(inner)
     pairs = np.bincount(2 * tags[inner - 1] + tags[inner], minlength=4)
     for _ in range(STEPS):
         odds = np.exp(np.clip(bias + np.bincount(owner, weights[which], len(tags)), -30, 30))
         t = np.exp(links)
-        forward, backward = sweep(odds, spans, t)
+        forward, backward = sweep(odds, lengths, t)
         both = forward * backward
         wrong = tags - both / (1 + both)
         left, right = forward[inner - 1], odds[inner] * backward[inner]
