@@ -23,29 +23,45 @@ TOP = 5
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 2048
 DIMENSION_BLOCK = 16
-LARGEST = 2.0**24       # greatest size of a scaled component that takes part
+EXACT = 2.0**53         # doubles hold all integers below
+LONG = (-2**63, 2**63 - 1)
+LARGEST = 2.0**500      # greater components count as this; their scores leave the range of a long anyway
+
+
+def in_range(scores: np.ndarray) -> np.ndarray:
+    """``scores`` with those outside the range of a long moved to its ends."""
+    return np.clip(scores, *LONG)
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
                  top: int) -> Iterator[tuple[int, int, int]]:
-    """``(query id, row id, score)`` of the ``top`` best rows of each query, ties to smaller ids."""
+    """``(query id, row id, score)`` of the ``top`` best rows of each query, ties to smaller ids.
+
+    Bounds allow for rounding. Where a sum may exceed the integers that doubles hold exactly,
+    the rows that remain are scored again in whole numbers.
+    """
     order = np.argsort(-np.abs(rows).sum(axis=0), kind="stable")
     queries, rows = queries[:, order], np.ascontiguousarray(rows[:, order].T)
     cuts = list(range(0, len(rows), DIMENSION_BLOCK))
-    rest = [(np.sqrt((queries[:, c:]**2).sum(axis=1)), np.sqrt((rows[c:]**2).sum(axis=0))) for c in cuts[1:]]
+    rest = [(np.sqrt((queries[:, c:]**2).sum(axis=1)), np.sqrt((rows[c:]**2).sum(axis=0))) for c in cuts]
     first = queries[:, :DIMENSION_BLOCK] @ rows[:DIMENSION_BLOCK]
     for k, query in enumerate(queries):
         alive = np.flatnonzero(row_ids != query_ids[k])
-        scores = first[k, alive]
-        for cut, (query_mass, row_mass) in zip(cuts[1:], rest, strict=True):
+        scores, largest = first[k, alive], rest[0][0][k] * rest[0][1][alive]
+        error = largest * len(rows) * 2.0**-51
+        for cut, (query_mass, row_mass) in zip([*cuts[1:], len(rows)], [*rest[1:], (None, None)], strict=True):
+            ahead = error + (0 if query_mass is None else query_mass[k] * row_mass[alive] * (1 + 1e-9) + 1)
             if len(alive) > top:
-                ahead = query_mass[k] * row_mass[alive] * (1 + 1e-9) + 1
                 likely = np.argpartition(-(scores + ahead), top - 1)[:top]
-                reached = (query[cut:] @ rows[cut:, alive[likely]] + scores[likely]).min()
-                stays = scores + ahead >= reached
-                alive, scores = alive[stays], scores[stays]
+                reached = (query[cut:] @ rows[cut:, alive[likely]] + scores[likely] - error[likely]).min()
+                stays = in_range(scores + ahead) >= in_range(reached)
+                alive, scores, error, largest = alive[stays], scores[stays], error[stays], largest[stays]
             scores = scores + query[cut:cut + DIMENSION_BLOCK] @ rows[cut:cut + DIMENSION_BLOCK, alive]
-        for best in np.lexsort((row_ids[alive], -scores))[:top]:
+        if largest.max(initial=0) >= EXACT:
+            whole = [int(x) for x in query]
+            scores = np.array([min(max(sum(x * int(y) for x, y in zip(whole, rows[:, row], strict=True)), LONG[0]), LONG[1])
+                               for row in alive], object)
+        for best in sorted(range(len(alive)), key=lambda n: (-scores[n], row_ids[alive[n]]))[:top]:
             yield int(query_ids[k]), int(row_ids[alive[best]]), int(scores[best])
 
 
@@ -55,12 +71,16 @@ def nearest(vectors: DataFrame, is_query, top: int = TOP) -> DataFrame:
     Each component ``x`` counts as ``floor(256 * x)``, and the score is the inner product.
     A row is never its own result, nor is any row of the same ``vec_id``; ties go to the
     smaller ``vec_id``, and repeated rows are results each for itself. Vectors that are null
-    or empty, hold null or non-finite components, or components whose scaled value exceeds
-    2^24, take no part; vectors of different lengths are not compared. Other columns are
-    ignored.
+    or empty, or hold null or non-finite components, take no part; vectors of different
+    lengths are not compared. A score outside the range of a long counts as the nearer end of
+    it. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) * SCALE <= LARGEST, F.lit(False)))
+    def whole(x):
+        y = x.cast("double") * SCALE
+        return F.when(F.abs(y) < EXACT, F.floor(y).cast("double")).otherwise(F.greatest(F.least(y, F.lit(LARGEST)), F.lit(-LARGEST)))
+
+    scaled = F.transform("embedding", whole)
+    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     rows = (vectors.where(F.col("vec_id").isNotNull() & sound & (F.size("embedding") > 0))
             .select(F.col("vec_id").cast("long"), scaled.alias("v"), F.size("embedding").alias("length"),
                     is_query.alias("is_query")))
