@@ -204,6 +204,14 @@ def _seen(batches: Iterator[pa.RecordBatch], model: LanguageModel):
             yield tokens, places, lengths, classes, *contexts(classes, lengths, end)
 
 
+def starting_texts(docs: DataFrame) -> list[str]:
+    """``START_TEXTS`` texts by the hash of their id, one for each id; only those reach the driver."""
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("doc_id").alias("h"), "text")
+    chosen = texts.select("h").distinct().orderBy("h").limit(START_TEXTS)
+    rows = texts.join(F.broadcast(chosen), "h").groupBy("h").agg(F.min("text").alias("text")).collect()
+    return [row["text"] for row in sorted(rows)]
+
+
 def train_model(docs: DataFrame, counts: DataFrame) -> LanguageModel | None:
     """A model of all texts of ``docs``, whose words ``counts`` has; None if there are none."""
     totals = counts.agg(F.sum("n"), F.count("*")).first()
@@ -229,8 +237,7 @@ def train_model(docs: DataFrame, counts: DataFrame) -> LanguageModel | None:
     random = np.random.default_rng(7)
     first = Vectors(*(random.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32) for _ in range(3)),
                     np.log(noise).astype(np.float32))
-    sample = [row["text"] for row in docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("h"))
-              .orderBy("h").limit(START_TEXTS).collect()]
+    sample = starting_texts(docs)
     trainer = Trainer(first, noise, 1)
     for _ in range(START_PASSES):
         for _, _, _, *seen in _seen([pa.RecordBatch.from_arrays([pa.array(sample, pa.string())], names=["text"])], model):
