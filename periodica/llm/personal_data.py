@@ -50,25 +50,72 @@ HELD_OUT = 5            # one in so many examples sets the threshold
 ROUNDS, SHRINKAGE, LEAST_ROWS = 40, 0.3, 5
 PRECISION = 0.95        # wanted among the candidates above the threshold
 TAG = "[REDACTED]"
+SUM_BLOCK = 32          # numbers that are summed up together
+PIECE = 16_384          # characters of a text that are redacted together
 
 
-def found_spans(text: Column, pattern: str, present: Column) -> Column:
-    """``start, end, value`` of each match, leftmost first, in characters.
+def _let(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
-    What stands between the matches gives their places. ``present`` is a cheap test that is
-    true wherever there can be a match.
+
+def sums_before(numbers: Column) -> Column:
+    """For each number, the sum of those before it.
+
+    An aggregate copies what it carries at every step, so sums are carried through short
+    blocks, and from block to block.
     """
-    values, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    def sums(some, first):
+        carried = F.aggregate(some, F.array(first), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+        return F.slice(carried, 1, F.size(some))
+
+    def over(blocks):
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.zip_with(blocks, sums(totals, F.lit(0)), sums))
+
+    blocks = F.transform(F.sequence(F.lit(0), (F.size(numbers) / SUM_BLOCK).cast("int")), lambda k: F.slice(numbers, k * SUM_BLOCK + 1, SUM_BLOCK))
+    return _let(blocks, over)
+
 
-    def advance(done, pair):
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gaps"])
-        return F.when(pair["values"].isNull(), done).otherwise(F.concat(done, F.array(F.struct(
-            start.cast("int").alias("start"), (start + F.length(pair["values"])).cast("int").alias("end"),
-            pair["values"].alias("value")))))
+def counts_below(points: Column, values: Column, or_equal: bool) -> Column:
+    """For each of the ascending ``points``, how many ``values`` are less than it, or equal to it."""
+    def marks(some, counts):
+        return F.transform(some, lambda at: F.struct(
+            at.cast("long").alias("at"), F.lit(int(counts != or_equal)).alias("turn"), F.lit(int(counts)).alias("counts")))
 
-    pairs = F.arrays_zip(gaps.alias("gaps"), values.alias("values"))
-    return F.when(present, F.aggregate(pairs, none, advance)).otherwise(none)
+    def counted(ordered):
+        with_sums = F.zip_with(ordered, sums_before(ordered["counts"]), lambda mark, n: F.struct(mark["counts"].alias("counts"), n.alias("n")))
+        return F.filter(with_sums, lambda mark: mark["counts"] == 0)["n"]
+
+    return _let(F.sort_array(F.concat(marks(values, True), marks(points, False))), counted)
+
+
+def found_spans(text: Column, pattern: str, present: Column, valid=lambda value: F.lit(True)) -> Column:
+    """``start, end, value, before, after`` of each valid match, leftmost first, in characters.
+
+    ``before`` and ``after`` are the characters beside it, empty at the ends of the text. What
+    stands between the matches gives their places. ``present`` is a cheap test that is true
+    wherever there can be a match.
+    """
+    def spans(parts):
+        gaps, values = parts["gaps"], parts["values"]
+        widths = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)))
+        matches = F.arrays_zip(
+            values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"), F.slice(gaps, 2, F.size(values)).alias("next_gap"),
+            F.slice(F.concat(F.array(F.lit("")), values), 1, F.size(values)).alias("last_value"),
+            F.slice(F.concat(values, F.array(F.lit(""))), 2, F.size(values)).alias("next_value"),
+            F.slice(sums_before(widths), 1, F.size(values)).alias("sum"))
+        return F.transform(F.filter(matches, lambda m: valid(m["value"])), span)
+
+    def span(m):
+        start = m["sum"] + F.length(m["gap"])
+        return F.struct(start.alias("start"), (start + F.length(m["value"])).alias("end"), m["value"].alias("value"),
+                        F.right(F.when(m["gap"] == "", m["last_value"]).otherwise(m["gap"]), F.lit(1)).alias("before"),
+                        F.left(F.when(m["next_gap"] == "", m["next_value"]).otherwise(m["next_gap"]), F.lit(1)).alias("after"))
+
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("values"))
+    return F.when(present, _let(parts, spans)).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>"))
 
 
 def _digits(value: Column) -> Column:
@@ -92,16 +139,12 @@ VALID = {
 }
 
 
-def _valid(kind: str):
-    return lambda span: VALID[kind](span["value"])
-
-
 def _listed(kind: str) -> Column:
     return F.transform(f"_{kind}", lambda span: F.concat_ws(
         ":", F.lit(kind), span["start"].cast("string"), span["end"].cast("string")))
 
 
-def features(text: Column, span: Column, kind: str) -> list[Column]:
+def features(span: Column, kind: str) -> list[Column]:
     """Small whole numbers, in the order of ``FEATURES``."""
     value = span["value"]
 
@@ -112,11 +155,9 @@ def features(text: Column, span: Column, kind: str) -> list[Column]:
         return (F.when(character == "", 0).when(character.rlike(r"\s"), 1).when(character.rlike(r"\p{L}"), 2)
                 .when(character.rlike("[0-9]"), 3).when(character.isin("\"", "'", "="), 4).otherwise(5))
 
-    before = F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise("")
-    after = F.substring(text, span["end"] + 1, F.lit(1))
     host = value.rlike(HOST).cast("int") if kind == "contact" else F.lit(0)
     return [F.lit(int(kind == "number")), F.least(F.length(_digits(value)), F.lit(20)), count(" "), count("."),
-            count("-"), count("+"), count("("), host, beside(before), beside(after)]
+            count("-"), count("+"), count("("), host, beside(span["before"]), beside(span["after"])]
 
 
 def number_features(value: str, before: int, after: int) -> tuple[int, ...]:
@@ -162,22 +203,32 @@ def with_spans(docs: DataFrame) -> DataFrame:
     digit, at = F.col("text").rlike("[0-9]"), F.col("text").contains("@")
     hints = {"email": at, "ip": digit & F.col("text").contains("."), "card": digit, "phone": digit & F.col("text").contains("+"),
              "number": digit, "contact": at | F.col("text").contains("[at]") | F.col("text").contains("(at)")}
-    found = {kind: F.filter(found_spans(text, PATTERNS[kind], hints[kind]), _valid(kind)) for kind in KINDS}
+    found = {kind: found_spans(text, PATTERNS[kind], hints[kind], VALID[kind]) for kind in KINDS}
     spans = docs.withColumns({f"_{kind}": F.transform(found[kind], lambda s: F.struct(s["start"], s["end"])) for kind in KINDS})
     settled = F.concat(*(F.col(f"_{kind}") for kind in KINDS))
 
-    def judged(kind):
-        return F.transform(found_spans(text, CANDIDATES[kind], hints[kind]), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"),
-            F.exists("_settled", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("known"),
-            # The form of a certain phone number; its digits do not matter.
-            F.when(F.exists("_phone", lambda b: (b["start"] == s["start"]) & (b["end"] == s["end"])),
-                   F.regexp_replace(s["value"], "[0-9]", "0")).otherwise("").alias("phone"),
-            (F.pmod(F.xxhash64(s["value"], s["start"]), F.lit(HELD_OUT)) == 0).alias("held"),
-            F.array(*(f.cast("int") for f in features(text, s, kind))).alias("x")))
+    def key(span):
+        return F.shiftleft(span["start"].cast("long"), 32) + span["end"]
 
-    spans = spans.withColumn("_settled", settled)
-    return spans.withColumn("_open", F.concat(judged("number"), judged("contact"))).drop("_settled")
+    def judged(kind):
+        def compared(candidates):
+            touched = F.zip_with(counts_below(candidates["end"], settled["start"], False),
+                                 counts_below(candidates["start"], settled["end"], True), lambda begun, over: begun > over)
+            keys, phones = F.transform(candidates, key), F.transform("_phone", key)
+            phone = F.zip_with(counts_below(keys, phones, True), counts_below(keys, phones, False), lambda upto, below: upto > below)
+            return F.transform(F.arrays_zip(candidates.alias("span"), touched.alias("known"), phone.alias("phone")), candidate)
+
+        def candidate(c):
+            span = c["span"]
+            return F.struct(
+                span["start"].alias("start"), span["end"].alias("end"), c["known"].alias("known"),
+                # The form of a certain phone number; its digits do not matter.
+                F.when(c["phone"], F.regexp_replace(span["value"], "[0-9]", "0")).otherwise("").alias("phone"),
+                (F.pmod(F.xxhash64(span["value"], span["start"]), F.lit(HELD_OUT)) == 0).alias("held"),
+                F.array(*(f.cast("int") for f in features(span, kind))).alias("x"))
+        return _let(found_spans(text, CANDIDATES[kind], hints[kind]), compared)
+
+    return spans.withColumn("_open", F.concat(judged("number"), judged("contact")))
 
 
 def boost(cells: list[tuple[tuple[int, ...], int, int]],
@@ -277,15 +328,27 @@ def redact(docs: DataFrame) -> DataFrame:
     columns = docs.columns
     found = personal_spans(with_spans(docs))
     spans = F.array_sort(F.concat(*(F.col(f"_{kind}") for kind in (*KINDS, "other"))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
 
-    def cut(done, span):
-        between = F.substring(F.col("text"), done["end"] + 1, span["start"] - done["end"])
-        return F.when(span["start"] < done["end"], F.struct(done["text"].alias("text"), F.greatest(done["end"], span["end"]).alias("end"))).otherwise(
-            F.struct(F.concat(done["text"], between, F.lit(TAG)).alias("text"), span["end"].alias("end")))
+    def redacted(piece):
+        """A piece of the text; a span that crosses its start was marked in the piece before."""
+        first, last = piece["first"], piece["first"] + PIECE
+
+        def between(done, until):
+            return F.substring(piece["text"], done["end"] - first + 1, until - done["end"])
+
+        def cut(done, span):
+            end = F.greatest(done["end"], span["end"]).alias("end")
+            return F.when(span["start"] < done["end"], F.struct(done["text"].alias("text"), end)).otherwise(
+                F.struct(F.concat(done["text"], between(done, span["start"]), F.lit(TAG)).alias("text"), end))
+
+        inside = F.filter("_spans", lambda s: (s["end"] > first) & (s["start"] < last))
+        return F.aggregate(inside, F.struct(F.lit("").alias("text"), first.alias("end")), cut, lambda done: F.concat(
+            done["text"], F.when(done["end"] < last, between(done, last)).otherwise("")))
 
-    tail = F.aggregate("_spans", start, cut, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), done["end"] + 1, F.length("text"))))
+    firsts = F.sequence(F.lit(0), F.length("text"), F.lit(PIECE))
+    pieces = F.transform(firsts, lambda first: F.struct(
+        first.alias("first"), F.substring(F.col("text"), first + 1, F.lit(PIECE)).alias("text")))
+    tail = F.array_join(F.transform(pieces, redacted), "")
     clean = found.withColumn("_spans", spans).withColumn(
         "text", F.when(F.size("_spans") > 0, tail).otherwise(F.col("text")))
     if "n_chars" in columns:

@@ -185,6 +185,21 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(marginals, [*expected, 5 / 6])
 
 
+def test_long_texts_are_tagged_in_one_piece(monkeypatch):
+    odds = np.exp(np.random.default_rng(2).normal(-1, 2, 1270))
+    lengths, links = np.array([3, 0, 1000, 256, 10, 1]), (1.0, 0.2, 0.3, 4.0)
+    in_chains = toxicity.marginals_from(odds, lengths, links)
+    monkeypatch.setattr(toxicity, "CHAIN_WORDS", 10_000)
+    assert np.allclose(in_chains, toxicity.marginals_from(odds, lengths, links))
+
+
+def test_language_model_starts_from_one_text_of_each_id(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "START_TEXTS", 3)
+    docs = table(spark, [*ODD, *((7, f"copy {k}") for k in range(50)), (8, "other")])
+    texts = language_model.starting_texts(docs)
+    assert len(texts) == 3 and sum(text.startswith("copy") for text in texts) <= 1
+
+
 def test_language_model_scores(spark):
     docs = table(spark, [*ODD, *((k, prose(k)) for k in range(10, 60))])
     counts = language_model.count_words(docs)
@@ -224,6 +239,19 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_search_is_exact_for_large_components(spark):
+    # Beyond 2^53 doubles skip integers: rows 2 and 3 differ by less than a double can tell.
+    rows = [(50, [3e6, 1.0, 70_000.0]), (1, [70_000.0, 0.0, 0.0]), (2, [3e9, 0.0, 1.0]), (3, [3e9, 1 / 256, 1.0]),
+            (4, [1e300, 0.0, 0.0]), (5, [2e200, 0.0, 0.0]), (6, [-1e300, 0.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["score"] for r in vector_search.nearest(frame, F.col("vec_id") == 50, 6).collect()}
+
+    def score(row):
+        return sum(int(np.floor(a * 256)) * int(np.floor(b * 256)) for a, b in zip(rows[0][1], row, strict=True))
+
+    assert got == {k: min(max(score(v), -2**63), 2**63 - 1) for k, v in rows[1:]}
+
+
 def test_blocks_follow_redirects_and_allows_win(spark):
     def link(url):
         return f'<html><link href="{url}" rel="canonical"></html>'
@@ -331,6 +359,16 @@ def plain_spans(text):
                     for m in re.finditer(pattern, text or "") if valid(kind, m[0]))
 
 
+def test_long_lists_of_numbers(spark):
+    # Made-up phone numbers, many in one text, which is redacted in several pieces.
+    text = "".join(f"+1 {2_000_000_000 + 7 * k}, {k} " for k in range(4000))
+    docs = table(spark, [(1, text), (2, "")])
+    row = personal_data.list_spans(docs).where("doc_id = 1").first()
+    assert row["n_phone"] == 4000 and row["spans"] == plain_spans(text)
+    clean = personal_data.redact(docs).where("doc_id = 1").first()["text"]
+    assert clean == "".join(f"{personal_data.TAG}, {k} " for k in range(4000))
+
+
 def test_personal_data_equals_plain_patterns(spark):
     picked = random.Random(11)
     # Made-up contact data and fragments of it, joined at random.
