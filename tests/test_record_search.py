@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
-from periodica.functions.json_records import (find_record_list, locate_at_path, locate_body,
-                                              locate_replies)
+import pyarrow as pa
+
+from periodica.functions.json_records import (TEXT_AT_ONCE, _locate_batches, find_record_list, locate_at_path,
+                                              locate_body, locate_replies)
 from periodica.operators.records import detect_keys
 
 R = {"period_start": "2020-01", "value": "1"}
@@ -92,3 +94,12 @@ def test_known_path_matches_the_search(spark):
         assert [tuple(map(tuple, (r["k"], r["v"]))) for r in (a["records"] or [])] == \
             [tuple(map(tuple, (r["k"], r["v"]))) for r in (b["records"] or [])]
     assert direct["a.json"]["reply_unit"] == "billion baht"
+
+
+def test_a_large_batch_is_searched_in_pieces():
+    reply = json.dumps({"observations": [R], "note": "x" * (TEXT_AT_ONCE // 4)})
+    bodies = [reply, None, reply, reply, reply, "x" * (2 * TEXT_AT_ONCE), reply, "{}"]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(8)), "body": bodies})
+    pieces = list(_locate_batches(iter([batch, batch.slice(0, 0)]), ["n"], "body"))
+    assert [piece["n"].to_pylist() for piece in pieces] == [[0, 1, 2, 3], [4], [5], [6, 7], []]
+    assert [n for piece in pieces for n in piece["n_records"].to_pylist()] == [1, None, 1, 1, 1, None, 1, None]
