@@ -36,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_TIMEOUT = 30.0
 DEFAULT_ATTEMPTS = 3
 EXCERPT = 500
+REQUESTS_AT_ONCE = 256      # requests whose replies a task holds before it passes them on
 
 FETCH_FIELDS = [T.StructField("status", T.IntegerType()),
                 T.StructField("attempts", T.IntegerType()),
@@ -124,7 +125,8 @@ def fetch_one(request: dict, transport: Transport, attempts: int = DEFAULT_ATTEM
 
 def _fetch_partitions(frames: Iterator[pd.DataFrame], transport: Transport, attempts: int,
                       timeout: float, sleep) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in (whole.iloc[start:start + REQUESTS_AT_ONCE]
+                  for whole in frames for start in range(0, len(whole), REQUESTS_AT_ONCE)):
         results = [fetch_one(row, transport, attempts, timeout, sleep)
                    for row in frame.to_dict("records")]
         out = frame.copy()

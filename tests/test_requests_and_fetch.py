@@ -6,9 +6,10 @@ import datetime as dt
 import sys
 import uuid
 
+import pandas as pd
 from pyspark import cloudpickle
 
-from periodica.sources.fetch import TransportError, fetch_json, fetch_one
+from periodica.sources.fetch import REQUESTS_AT_ONCE, TransportError, _fetch_partitions, fetch_json, fetch_one
 from periodica.sources.landing import land_raw
 from periodica.sources.requests import pending_requests, request_plan
 
@@ -126,3 +127,10 @@ def _echo(request, timeout):
 
 def _no_wait(seconds):
     return None
+
+
+def test_replies_are_passed_on_in_pieces():
+    asked = pd.DataFrame({"path": [f"/{n}" for n in range(2 * REQUESTS_AT_ONCE + 1)]})
+    frames = list(_fetch_partitions(iter([asked]), lambda request, timeout: (200, f'"{request["path"]}"'), 1, 1.0, None))
+    assert [len(frame) for frame in frames] == [REQUESTS_AT_ONCE, REQUESTS_AT_ONCE, 1]
+    assert [body for frame in frames for body in frame["body"]] == [f'"{path}"' for path in asked["path"]]
