@@ -21,9 +21,13 @@ from periodica.sources.landing import outcome
 
 
 def read_landings(spark: SparkSession, folder: str, schema: T.StructType,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """The landing archive folder as a stream, a bounded number of files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+                  bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """The landing archive folder as a stream, a bounded amount of data per micro-batch.
+
+    Every micro-batch has a fixed cost, so their number follows the amount of data that waits,
+    not the number of files it landed in.
+    """
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
             .parquet(folder))
 
 

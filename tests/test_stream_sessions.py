@@ -79,3 +79,11 @@ def test_one_alert_per_silence_also_after_a_restart(spark, stream):
     # It returns, and "b" turns out to have had a reply that is read late.
     found, alerts = run([(5, "a", at(40), 200), (6, "a", at(40), 200)], [(7, "b", at(30), 200)], [(1, "a_p1", at(), 200)])
     assert found == [("a", at(), at(31), at(40))] and ("a", at()) in alerts and alerts.count(("a", at())) == 1
+
+
+def test_many_small_landings_are_read_together(spark, stream):
+    read = []
+    landings = stream(*[[(n, "a", at(n), 200)] for n in range(4)])
+    finish(landings.writeStream.foreachBatch(lambda batch, k: read.append(batch.count()))
+           .option("checkpointLocation", new_checkpoint(spark)).start())
+    assert read == [4]
