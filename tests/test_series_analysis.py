@@ -8,10 +8,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from periodica.operators import peers
-from periodica.operators.peers import least_costs, similar_adopters, warping_costs
+from periodica.operators.peers import Courses, least_costs, similar_adopters, warping_costs
 from periodica.operators.phases import best_cuts, trend_phases
 from periodica.operators.seasonality import month_estimates, seasonal_adjustment
 
@@ -185,3 +186,23 @@ def test_bounds_never_exceed_the_distance():
     curves = [np.cumsum(noise.normal(0.05, 0.1, noise.integers(2, 40))) for _ in range(30)]
     for course in curves:
         assert (least_costs(course, curves) <= warping_costs(course, curves) + 1e-9).all()
+
+
+def test_reporters_beyond_each_others_limits_are_not_warped(monkeypatch):
+    noise, warped = np.random.default_rng(4), []
+    courses = [np.cumsum(noise.normal(rate, 0.02, 40)) for rate in [0.02] * 30 + [0.3] * 30]
+    block = pd.DataFrame({"entity_code": [f"e{k:02d}" for k in range(60)], "course": courses, "block": 0})
+    limited = peers.peer_limits(block, 5).assign(cell=[{"a": 0, "b": 0}] * 60)
+    costs = Courses.costs
+    monkeypatch.setattr(Courses, "costs", lambda self, a, b, rough=False: (warped.extend(zip(a, b)), costs(self, a, b, rough))[1])
+    found = peers.compare(limited, 5)
+    assert len(found) == 300 and all((a < 30) == (b < 30) for a, b in warped)
+
+
+def test_single_precision_never_loses_a_pair():
+    noise = np.random.default_rng(5)
+    table = Courses([1000 + np.cumsum(noise.normal(0.05, 0.1, noise.integers(24, 90))) for _ in range(40)])
+    a, b = np.triu_indices(40, 1)
+    exact = table.costs(a, b)
+    kept, costs = table.near(a, b, exact)           # every pair is exactly at its limit
+    assert len(kept) == len(a) and (costs == exact).all()
